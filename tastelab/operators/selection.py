@@ -1,0 +1,16 @@
+"""Picking the best scores of an array inside a task, by the same rule as ``ranking.top_scored``."""
+
+import numpy as np
+
+from tastelab.functions.numeric import SCORE_SCALE, SCORE_STEP
+from tastelab.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def best_positions(scores: np.ndarray, wanted: int, floor: float = -np.inf) -> np.ndarray:
+    """Positions of the ``wanted`` best scores that reach ``floor``, best first; the earlier one wins a tie."""
+    if wanted < np.count_nonzero(scores >= floor):
+        floor = np.partition(scores, -wanted)[-wanted]
+    contenders = np.flatnonzero(scores > floor - 2 * SCORE_STEP)
+    return contenders[np.argsort(-np.rint(scores[contenders] * SCORE_SCALE), kind="stable")[:wanted]]
