@@ -42,7 +42,8 @@ def heavy_tracks(listens: DataFrame, min_share: float, error: float) -> DataFram
         listens.where("track_id IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(track_id, {counters}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total_plays")
+        .groupBy(F.lit("whole log"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("total_plays"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reportable}))", "total_plays")
         .toDF("track_id", "est_plays", "total_plays")
         .where(F.col("est_plays") / F.col("total_plays") >= min_share)

@@ -64,6 +64,9 @@ def train_metadata_forest(labeled: DataFrame, forest: Forest = METADATA_FOREST)
 
 
 def _train(examples: DataFrame, preparation: Preparation, name: str, forest: Forest) -> TrainedModel:
-    model = fit_forest(examples.where("split = 'train'"), preparation, LABEL, forest)
+    training = examples.where("split = 'train'")
+    if training.isEmpty():
+        raise ValueError("Cannot train: the catalogue needs two tracks or more.")
+    model = fit_forest(training, preparation, LABEL, forest)
     scored = checkpoint(predict(model, examples).select("track_id", LABEL, "split", "score", "prediction"))
     return TrainedModel(model, scored, evaluate_models({name: scored.where("split = 'test'")}, LABEL))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.operators.joins import skew_join
-from tastelab.sources.storage import checkpoint
+from tastelab.sources.storage import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = checkpoint(edges.select("a", "b"))
     while not edges.isEmpty():
-        picks = checkpoint(
+        picks = scratch_table(
             edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
             .groupBy("node")
             .agg(F.min_by("near", F.xxhash64(F.lit(len(merges)), "near")).alias("component"))
@@ -52,4 +52,5 @@ def nearest_labels(members: DataFrame, memberships: DataFrame) -> DataFrame:
         marked = checkpoint(skew_join(memberships, frontier, "member", "left"))
         offers = marked.where("label IS NOT NULL").groupBy("group").agg(F.min("label").alias("label"))
         memberships = marked.where("label IS NULL").drop("label")
-        frontier = checkpoint(skew_join(memberships, offers, "group").groupBy("member").agg(F.min("label").alias("label")))
+        offered = skew_join(memberships, offers, "group")
+        frontier = scratch_table(offered.groupBy("member").agg(F.min("label").alias("label")))

@@ -5,8 +5,8 @@ Like a broadcast hash join, this is only taken after a size check. Callers shuff
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple, Self
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tastelab.functions.numeric import SCORE_STEP
+from tastelab.operators.sparse import SparseRows, number_ids
+from tastelab.operators.tiles import best_positions
 from tastelab.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
@@ -21,72 +24,10 @@ ship_with_tasks(__name__)
 # At 16 bytes an entry, the largest broadcast is 64 MB plus the ids.
 MAX_SHARED_ENTRIES = 4_000_000
 _QUERIES_PER_STEP = 32
-_ENTRIES_PER_SLAB = 2_048
-
-
-class SparseRows:
-    """A matrix stored row by row."""
-
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
-        order = np.argsort(rows, kind="stable")
-        self.rows, self.columns, self.values, self.shape = rows[order], columns[order], values[order], shape
-        self._starts = self.rows.searchsorted(np.arange(shape[0] + 1))
-
-    @cached_property
-    def transposed(self) -> Self:
-        """The same matrix, column by column."""
-        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
-
-    @cached_property
-    def sums(self) -> np.ndarray:
-        """The sum of each row."""
-        return np.bincount(self.rows, self.values, self.shape[0])
-
-    @cached_property
-    def lengths(self) -> np.ndarray:
-        """The Euclidean length of each row."""
-        return np.sqrt(np.bincount(self.rows, self.values**2, self.shape[0]))
-
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and values of one row."""
-        entries = slice(self._starts[number], self._starts[number + 1])
-        return self.columns[entries], self.values[entries]
-
-    def scaled_rows(self, numbers: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and values of several rows, one after another, each multiplied by its factor."""
-        sizes = self._starts[numbers + 1] - self._starts[numbers]
-        entries = np.arange(sizes.sum()) + (self._starts[numbers + 1] - sizes.cumsum()).repeat(sizes)
-        return self.columns[entries], self.values[entries] * factors.repeat(sizes)
-
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product of this matrix and a dense one."""
-        product = np.zeros((self.shape[0], dense.shape[1]))
-        for numbers, columns, values in self._slabs:
-            product[numbers] = (values @ dense.take(columns, axis=0))[:, 0]
-        return product
-
-    @cached_property
-    def _slabs(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows with equally many entries, stacked into rectangles that fit the processor's cache."""
-        sizes, slabs = np.diff(self._starts), []
-        for size in np.unique(sizes[sizes > 0]):
-            alike, step = np.flatnonzero(sizes == size), max(1, _ENTRIES_PER_SLAB // size)
-            for numbers in np.split(alike, range(step, len(alike), step)):
-                entries = self._starts[numbers, None] + np.arange(size)
-                slabs.append((numbers, self.columns[entries], self.values[entries][:, None]))
-        return slabs
-
-
-# Takes the matrix and some row numbers; gives, for each of those rows, the columns of its ranked list.
-Ranker = Callable[[SparseRows, np.ndarray], Iterable[tuple[np.ndarray, ...]]]
-
-
-class _Encoded(NamedTuple):
-    row_ids: pa.Array
-    column_ids: pa.Array
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+_FLOOR_SPACING = 16
+
+# Takes the matrix, some row numbers and a zeroed array, and adds the n-th row's scores to its n-th column.
+Scorer = Callable[[SparseRows, np.ndarray, np.ndarray], None]
 
 
 @dataclass(frozen=True)
@@ -101,41 +42,52 @@ class SharedMatrix:
         if entries.count() > limit:
             return None
         row_id, column_id, value = entries.toArrow().columns
-        (row_ids, rows), (column_ids, columns) = _numbered(row_id), _numbered(column_id)
+        (row_ids, rows), (column_ids, columns) = number_ids(row_id), number_ids(column_id)
         values = value.to_numpy().astype(float)
         filled = np.flatnonzero(values)
         encoded = (row_ids, column_ids, rows[filled], columns[filled], values[filled])
         return cls(entries.sparkSession.sparkContext.broadcast(encoded))
 
-    def rank(self, queries: DataFrame, ranker: Ranker, figures: str, lists_rows: bool = False) -> DataFrame:
-        """Run ``ranker`` for each row id in ``query``, giving ``query``, ``rank``, ``item`` and the ``figures``.
+    def best_columns(self, queries: DataFrame, scorer: Scorer, k: int) -> DataFrame:
+        """For each known row id in ``query``, the ``k`` best-scored columns in which that row is 0.
 
-        The ranker's items are column numbers, or row numbers with ``lists_rows``. Unknown ids give no rows.
+        Returns ``query``, ``rank``, the column id as ``item``, and ``score``.
         """
-        broadcast = self._broadcast
-
-        def rank_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shared = _Encoded(*broadcast.value)
-            shape = (len(shared.row_ids), len(shared.column_ids))
-            matrix = SparseRows(shared.rows, shared.columns, shared.values, shape)
-            item_ids = shared.row_ids if lists_rows else shared.column_ids
-            for batch in batches:
-                known = pc.index_in(batch["query"], shared.row_ids).drop_null().to_numpy()
-                for start in range(0, len(known), _QUERIES_PER_STEP):
-                    numbers = known[start : start + _QUERIES_PER_STEP]
-                    items, *others = zip(*ranker(matrix, numbers), strict=True)
-                    columns = [
-                        shared.row_ids.take(numbers.repeat(list(map(len, items)))),
-                        np.concatenate([np.arange(1, len(each) + 1, dtype=np.int32) for each in items]),
-                        item_ids.take(np.concatenate(items)),
-                        *map(np.concatenate, others),
-                    ]
-                    yield pa.record_batch(columns, names=list(map(str, range(len(columns)))))
-
         spread = queries.select("query").repartition(task_count(queries.sparkSession), "query")
-        return spread.mapInArrow(rank_partition, f"query string, rank int, item string, {figures}")
-
-
-def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    distinct = pc.unique(ids).sort()
-    return distinct, pc.index_in(ids, distinct).to_numpy()
+        rank = partial(_rank_partition, self._broadcast, scorer, k)
+        return spread.mapInArrow(rank, "query string, rank int, item string, score double")
+
+
+def _rank_partition(
+    broadcast: Broadcast, scorer: Scorer, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    row_ids, column_ids, *entries = broadcast.value
+    matrix = SparseRows(*entries, shape=(len(row_ids), len(column_ids)))
+    buffer = np.empty((len(column_ids), _QUERIES_PER_STEP))
+    for batch in batches:
+        known = pc.index_in(batch["query"], row_ids).drop_null().to_numpy()
+        for start in range(0, len(known), _QUERIES_PER_STEP):
+            numbers = known[start : start + _QUERIES_PER_STEP]
+            scores = buffer[:, : len(numbers)]
+            scores.fill(0)
+            scorer(matrix, numbers, scores)
+            for lane, number in enumerate(numbers):
+                scores[matrix.row(number)[0], lane] = -np.inf
+            best = _best_per_lane(scores, k)
+            lanes, items = np.arange(len(numbers)).repeat(list(map(len, best))), np.concatenate(best)
+            yield pa.record_batch(
+                {
+                    "query": row_ids.take(numbers[lanes]),
+                    "rank": np.concatenate([np.arange(1, len(each) + 1, dtype=np.int32) for each in best]),
+                    "item": column_ids.take(items),
+                    "score": scores[items, lanes],
+                }
+            )
+
+
+def _best_per_lane(scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """``best_positions`` of each column. The k-th best of every few rows is a floor that rules out the bulk."""
+    spaced = scores[::_FLOOR_SPACING]
+    floors = np.partition(spaced, -k, axis=0)[-k] if len(spaced) >= k else -np.inf
+    contenders = map(np.flatnonzero, (scores > floors - 2 * SCORE_STEP).T)
+    return [rows[best_positions(scores[rows, lane], k)] for lane, rows in enumerate(contenders)]

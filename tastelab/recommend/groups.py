@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.functions.text import first_listed, genre_name
+from tastelab.functions.vectors import mean_vector, vector_length
 from tastelab.ml.splits import SEED
 from tastelab.operators.graph import connected_components, nearest_labels
 from tastelab.operators.joins import skew_join
-from tastelab.operators.nearest import vector_length
 from tastelab.recommend.content import track_vectors
 from tastelab.schemas import AUDIO_MEASURES
 from tastelab.sources.storage import checkpoint
@@ -32,9 +32,9 @@ def sound_clusters(audio: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         points = checkpoint(laid_out).withColumn("features", array_to_vector(F.col("vector")))
         kmeans = KMeans(k=k, seed=SEED, maxIter=_KMEANS_ITERATIONS, tol=_KMEANS_TOLERANCE, predictionCol="cluster")
         assigned = kmeans.fit(points).transform(points)
-    means = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(len(AUDIO_MEASURES))])
+    means = mean_vector("vector", len(AUDIO_MEASURES))
     clusters = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("size"), means.alias("mean")))
-    distance = vector_length("zip_with(vector, mean, (own, centre) -> own - centre)")
+    distance = vector_length(F.zip_with("vector", "mean", lambda own, centre: own - centre))
     tracks = assigned.join(F.broadcast(clusters), "cluster").select("track_id", "cluster", distance.alias("distance"))
     return tracks, clusters
 

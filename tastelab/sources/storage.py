@@ -61,3 +61,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table whose true size the planner can see.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop of joins that estimate is raised to a
+    power at every step, until computing it takes longer than the job.
+    """
+    path = output_folder(rows.sparkSession, None, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

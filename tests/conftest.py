@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tastelab.session import create_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,8 @@ def spark():
         "tastelab-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -30,3 +32,8 @@ def tiny_tables() -> str:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

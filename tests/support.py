@@ -75,6 +75,11 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: f
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def read_text(folder: Path) -> str:
+    """The text of a folder that Spark wrote, in file order."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:
