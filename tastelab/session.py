@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -33,6 +33,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan or checkpoint that has fewer partitions than the cluster has cores, before costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so none idles the cluster, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,8 +1,10 @@
 """Building small input tables and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -80,6 +82,26 @@ def read_text(folder: Path) -> str:
     return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; the final, adaptive one if the result has been fetched."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark, settings: Mapping[str, str]):
+    """Change session settings for the length of a block."""
+    before = spark.conf.getAll
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the folder's tables."""
     with duckdb.connect() as connection:
