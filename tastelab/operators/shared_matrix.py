@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tastelab.functions.numeric import SCORE_STEP
 from tastelab.operators.sparse import SparseRows, number_ids
 from tastelab.operators.tiles import best_positions
-from tastelab.session import ship_with_tasks, task_count
+from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -53,7 +53,7 @@ class SharedMatrix:
 
         Returns ``query``, ``rank``, the column id as ``item``, and ``score``.
         """
-        spread = queries.select("query").repartition(task_count(queries.sparkSession), "query")
+        spread = queries.select("query").repartition(queries.sparkSession.sparkContext.defaultParallelism)
         rank = partial(_rank_partition, self._broadcast, scorer, k)
         return spread.mapInArrow(rank, "query string, rank int, item string, score double")
 

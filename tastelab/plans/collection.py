@@ -9,7 +9,7 @@ from tastelab.operators.ranking import keep_first
 from tastelab.schemas import PLAY
 from tastelab.session import run_together
 from tastelab.sources.csv_files import export_csv, write_csv
-from tastelab.sources.storage import checkpoint, output_folder
+from tastelab.sources.storage import checkpoint, output_folder, same_place
 from tastelab.sources.tables import read_table, read_tables, write_table
 from tastelab.sources.versioned import VersionedTable
 
@@ -133,6 +133,8 @@ def latest_listen_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
 def raw_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load each back to prove that nothing was lost, and return the tracks."""
     out_dir = output_folder(spark, out_dir, "export")
+    if same_place(spark, data_dir, out_dir):
+        raise ValueError("The export needs a folder of its own, or it would replace the tables it reads.")
     originals = {name: read_table(spark, data_dir, name) for name in ("tracks", "artists", "listens")}
     exports = [partial(export_csv, rows, f"{out_dir}/{name}.csv") for name, rows in originals.items()]
     return run_together(spark, *exports)[0]

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.listening.interactions import REPLAY_FEATURES
+from tastelab.plans.collection import collect_playlist_features
 from tastelab.plans.inputs import read_interactions
 from tastelab.profiling import relations, summary
 from tastelab.profiling.distributions import BINS, PLOTTED_AUDIO, density_curves, histograms
 from tastelab.schemas import AUDIO_MEASURES
 from tastelab.session import run_together
+from tastelab.sources.csv_files import read_csv
 from tastelab.sources.storage import checkpoint, output_folder
 from tastelab.sources.tables import read_dataset, read_table, table_path, write_table
 
@@ -30,6 +32,24 @@ def profile_playlist_dataset(
     return _write_profile(rows, [name for name in _PLOTTED if name in numeric], out_dir)
 
 
+def profile_collected_playlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the playlist dataset from landed responses, and profile the CSV that was written."""
+    out_dir = output_folder(spark, out_dir, "playlists")
+    dataset = collect_playlist_features(spark, data_dir, out_dir).drop("playlist_id", "page_no", "position")
+    written = read_csv(spark, f"{out_dir}/playlist_features.csv", dict(dataset.dtypes))
+    return _write_profile(checkpoint(written), PLOTTED_AUDIO, out_dir)
+
+
+def playlist_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A first look at the playlist dataset: its first rows in sorted order."""
+    return summary.preview(read_table(spark, data_dir, "playlist_tracks"), n)
+
+
+def playlist_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playlist dataset's row count, and each column's type and number of values."""
+    return summary.column_info(read_table(spark, data_dir, "playlist_tracks"))
+
+
 def profile_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Profile a headered CSV whose columns are not known: infer their types and plot every numeric one."""
     rows = checkpoint(read_dataset(spark, path))

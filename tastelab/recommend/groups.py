@@ -28,7 +28,8 @@ def sound_clusters(audio: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     assigned = vectors.withColumn("cluster", F.lit(0))
     if n:
         # The starting centres are sampled by position, so the layout must follow from the data alone.
-        laid_out = vectors.repartition(math.ceil(n / _TRACKS_PER_PARTITION), "track_id").sortWithinPartitions("track_id")
+        partitions = math.ceil(n / _TRACKS_PER_PARTITION)
+        laid_out = vectors.repartition(partitions, "track_id").sortWithinPartitions("track_id")
         points = checkpoint(laid_out).withColumn("features", array_to_vector(F.col("vector")))
         kmeans = KMeans(k=k, seed=SEED, maxIter=_KMEANS_ITERATIONS, tol=_KMEANS_TOLERANCE, predictionCol="cluster")
         assigned = kmeans.fit(points).transform(points)

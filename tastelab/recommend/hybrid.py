@@ -59,7 +59,8 @@ class HybridRecommender:
         )
         has_list = by_listeners.where("rank = 1").selectExpr("user_id", "0D AS unlisted_score")
         candidates = by_content.join(skew_join(targets, has_list, "user_id", "left"), "request_id")
-        return skew_join(candidates, by_listeners.drop("rank"), PAIR, "left").selectExpr(
+        # Spark sizes the lists by the requests they came from, and would broadcast them although they are far larger.
+        return skew_join(candidates, by_listeners.drop("rank").hint("merge"), PAIR, "left").selectExpr(
             "request_id", *PAIR, "score_cb", "coalesce(score_cf, unlisted_score) AS score_cf"
         )
 

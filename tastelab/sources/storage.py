@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are different spellings of one location."""
+    located = (_locate(spark, path) for path in paths)
+    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tastelab.sources.storage import checkpoint
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +45,8 @@ class StreamRun:
         """Call ``store`` with every batch and its version, from 1. After a stop, the last batch may come again."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # Computing the whole batch first saves its state even if ``store`` skips it as a replay.
-            with cached(batch):
-                store(batch, batch_id + 1)
+            # The checkpoint updates the stream's state once, however often ``store`` reads the batch, if at all.
+            store(checkpoint(batch), batch_id + 1)
 
         self._run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), table)
 
@@ -59,16 +60,6 @@ class StreamRun:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for the length of a block, so that a long-running job leaves nothing behind."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session has not chosen itself. A query copies them when it starts."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tastelab.functions.times import MICROS_PER_SECOND
 from tastelab.listening.plays import distinct_plays
 from tastelab.operators.joins import skew_join
+from tastelab.sources.storage import checkpoint
 from tastelab.sources.versioned import VersionedTable
-from tastelab.streaming.runner import StreamRun, cached
+from tastelab.streaming.runner import StreamRun
 
 IDLE_MINUTES = 30
 _SESSION = ("user_id", "session_start")
@@ -20,7 +21,9 @@ _SESSION = ("user_id", "session_start")
 def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Keep every user's sessions, which end after more than ``idle_minutes`` without a play."""
     spark, gap = listens.sparkSession, idle_minutes * 60 * MICROS_PER_SECOND
-    slot_tracks = VersionedTable(spark, f"{run.folder}/slot_tracks", schema="user_id string, slot bigint, track_id string")
+    slot_tracks = VersionedTable(
+        spark, f"{run.folder}/slot_tracks", schema="user_id string, slot bigint, track_id string"
+    )
     sessions = VersionedTable(
         spark,
         f"{run.folder}/sessions",
@@ -31,15 +34,15 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
     def store(plays: DataFrame, version: int) -> None:
         plays = plays.withColumn("slot", _slot("played_at", gap))
         slot_tracks.commit(plays.select("user_id", "slot", "track_id").distinct(), version)
-        with cached(_merge_spans(plays, sessions.read(), gap)) as spans:
-            changed = (
-                spans.groupBy(*_SESSION)
-                .agg(F.max("last").alias("session_end"), F.sum("plays").alias("plays"), F.max("is_new").alias("is_new"))
-                .where("is_new")
-                .drop("is_new")
-            )
-            absorbed = spans.where("NOT is_new AND first != session_start").selectExpr("user_id", "first AS session_start")
-            sessions.commit(_with_track_counts(changed, slot_tracks.read(), gap), version, removed=absorbed)
+        spans = checkpoint(_merge_spans(plays, sessions.read(), gap))
+        changed = (
+            spans.groupBy(*_SESSION)
+            .agg(F.max("last").alias("session_end"), F.sum("plays").alias("plays"), F.max("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+        absorbed = spans.where("NOT is_new AND first != session_start").selectExpr("user_id", "first AS session_start")
+        sessions.commit(_with_track_counts(changed, slot_tracks.read(), gap), version, removed=absorbed)
 
     run.for_each_batch(distinct_plays(listens.where("played_at IS NOT NULL")), "sessions", store)
     return sessions.read()
@@ -70,8 +73,6 @@ def _merge_spans(plays: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
 def _with_track_counts(sessions: DataFrame, slot_tracks: DataFrame, gap: int) -> DataFrame:
     first_slot, last_slot = _slot("session_start", gap), _slot("session_end", gap)
     recent = slot_tracks.where(F.col("slot") >= sessions.agg(F.min(first_slot)).first()[0])
-    return (
-        skew_join(sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot))), recent, ["user_id", "slot"])
-        .groupBy(*sessions.columns)
-        .agg(F.count_distinct("track_id").alias("n_tracks"))
-    )
+    covered = sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+    tracks = skew_join(covered, recent, ["user_id", "slot"])
+    return tracks.groupBy(*sessions.columns).agg(F.count_distinct("track_id").alias("n_tracks"))

@@ -58,7 +58,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         return pick([first, f"{first},{second}", f"{first},,{first}", f"['{first}', '{second}']", f" {first}", ""])
 
     def metadata() -> dict:
-        return {"duration_ms": pick([0, 90, 200, 310]), "popularity": pick([0, 35, 100]), "explicit": pick([True, False])}
+        numbers = {"duration_ms": pick([0, 90, 200, 310]), "popularity": pick([0, 35, 100])}
+        return {**numbers, "explicit": pick([True, False])}
 
     def audio(gaps: tuple = ()) -> dict:
         measures = {name: pick(gaps) if gaps and rng.random() < 0.03 else rng.random() for name in AUDIO_MEASURES}
@@ -73,6 +74,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         genres = rng.sample(["Pop", " pop", "jazz", "", None], rng.randint(0, 3))
         return {"id": pick(ARTISTS), "name": pick(NAMES), "genres": genres, "followers": {"total": 5}, "popularity": 9}
 
+    def audio_record() -> dict:
+        return {"id": pick(TRACKS), **audio()}
+
     def land(name: str, n: int, make) -> None:
         rows = []
         for number in rng.sample(range(n), n):
@@ -81,8 +85,11 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             rows.append(response(number, body, pick(USERS[:5]), f"2024-04-0{rng.randint(1, 3)}", **columns))
         put(folder, name, rows)
 
+    def profile_page():
+        return gappy({"id": pick(USERS), "country": pick(["NA", "BR"]), "product": "free"}), {}
+
     def detail_batch():
-        makers = {"tracks": track_record, "artists": artist_record, "audio_features": lambda: {"id": pick(TRACKS), **audio()}}
+        makers = {"tracks": track_record, "artists": artist_record, "audio_features": audio_record}
         entity = pick(list(makers))
         return {entity: elements(makers[entity])}, {"entity": entity}
 
@@ -115,7 +122,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
     def artist_row() -> dict:
         genres = pick(["Pop, pop ,jazz", "", " ,rock", "a,b,c,d,e,f", "folk"])
-        return gappy({"artist_id": pick(ARTISTS[:10]), "artist_name": pick(NAMES), "genres": genres, "followers": rng.randrange(99)})
+        named = {"artist_id": pick(ARTISTS[:10]), "artist_name": pick(NAMES)}
+        return gappy({**named, "genres": genres, "followers": rng.randrange(99)})
 
     def request_row(number: int) -> dict:
         liked = ",".join(pick([*TRACKS, "", "nope", " t2\t", "\nt0 "]) for _ in range(rng.randint(0, 4)))
@@ -147,7 +155,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     put(folder, "playlist_tracks", [playlist_row() for _ in range(50)])
     put(folder, "rec_requests", [request_row(number) for number in range(40)])
     put(folder, "holdout_scores", [score_row(number) for number in range(120)])
-    land("profile_pages", 50, lambda: (gappy({"id": pick(USERS), "country": pick(["NA", "BR"]), "product": "free"}), {}))
+    land("profile_pages", 50, profile_page)
     land("top_pages", 60, top_page)
     land("detail_batches", 80, detail_batch)
     land("playlist_pages", 70, playlist_page)

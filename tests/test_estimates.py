@@ -97,7 +97,8 @@ def test_latent_factors_beat_popularity(spark, sample_tables, tmp_path):
     baseline = run_sql(equivalent_sql("backtest_collaborative"), sample_tables)["popular_hits"].to_numpy().sum()
     assert lists.hit.sum() > baseline
     assert (lists.groupby("user_id").track_id.nunique() == 20).all()
-    users, tracks = (dict(rows_of(spark.read.parquet(f"{tmp_path}/{kind}_factors.parquet"))) for kind in ("user", "track"))
+    users = dict(rows_of(spark.read.parquet(f"{tmp_path}/user_factors.parquet")))
+    tracks = dict(rows_of(spark.read.parquet(f"{tmp_path}/track_factors.parquet")))
     assert np.allclose(lists.score, [np.dot(users[row.user_id], tracks[row.track_id]) for row in lists.itertuples()])
 
 
@@ -131,7 +132,8 @@ def test_genres_come_from_the_nearest_collaborator(spark, tables):
         reached = brute_force.distances_from(artist, collaborators)
         return min(((hops, own[other]) for other, hops in reached.items() if own[other]), default=(None, None))[::-1]
 
-    assert rows_of(discovery.spread_artist_genres(spark, tables)) == [(artist, *nearest_genre(artist)) for artist in own]
+    expected = [(artist, *nearest_genre(artist)) for artist in own]
+    assert rows_of(discovery.spread_artist_genres(spark, tables)) == expected
 
 
 def test_taste_islands_are_the_connected_components(spark, tables):

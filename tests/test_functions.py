@@ -65,7 +65,8 @@ def test_finite(spark):
 
 
 def test_unit_vector_keeps_zero(spark):
-    check(spark, vectors.unit_vector, "array<double>", [([3.0, -4.0], [0.6, -0.8]), ([0.0, 0.0], [0.0, 0.0])])
+    cases = [([3.0, -4.0], [0.6, -0.8]), ([0.0, 0.0], [0.0, 0.0])]
+    check(spark, lambda _: vectors.unit_vector("value", 2), "array<double>", cases)
 
 
 def test_constant_columns_have_no_spread_or_correlation(spark):

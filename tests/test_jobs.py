@@ -4,9 +4,10 @@ import pytest
 
 from tastelab import cli
 from tastelab.plans import collection, evaluation, maintenance, preparation, profiling, recommendation, stages
+from tastelab.plans.sql import equivalent_sql
 from tastelab.sources.tables import read_dataset, read_table
 from tastelab.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, listen, put, read_text, response, rows_of
+from tests.support import assert_matches_sql, assert_rows, listen, put, read_text, response, rows_of, run_sql
 
 
 def poll(response_id, *track_ids, **columns):
@@ -17,8 +18,8 @@ def poll(response_id, *track_ids, **columns):
 def land_collection(folder, track_id, polls):
     page = {"time_range": "medium_term", "page_offset": 100}
     track, artist = {"id": track_id, "artists": [{"id": "a"}]}, {"id": "a", "name": "Ada", "genres": ["x", "y"]}
-    tops = [response(n, {"items": [item]}, entity=entity, **page) for n, (entity, item) in enumerate({"tracks": track, "artists": artist}.items())]
-    put(folder, "top_pages", tops)
+    tops = [(1, "tracks", track), (2, "artists", artist)]
+    put(folder, "top_pages", [response(n, {"items": [item]}, entity=entity, **page) for n, entity, item in tops])
     details = {"tracks": [track, {"id": "unranked"}], "artists": [artist, {"id": "unranked"}]}
     put(folder, "detail_batches", [response(n, {name: details[name]}, entity=name) for n, name in enumerate(details)])
     return put(folder, "recent_pages", polls)
@@ -43,7 +44,8 @@ def test_only_a_later_collection_with_plays_replaces_a_users_snapshot(spark, tmp
         poll(6, "c", user_id="cat", fetched_at="2024-04-01"),
     ]
     snapshot = collection.latest_listen_snapshot(spark, put(tmp_path / "second", "recent_pages", second), out)
-    assert rows_of(snapshot, "user_id", "track_id") == [("ann", "c"), ("bob", "a"), ("bob", "b"), ("cat", "a"), ("cat", "b")]
+    untouched = [(user, track) for user in ("bob", "cat") for track in "ab"]
+    assert rows_of(snapshot, "user_id", "track_id") == [("ann", "c"), *untouched]
 
 
 def test_quarantine_keeps_the_bodies_and_counts_both_kinds(spark, awkward_tables, tmp_path):
@@ -93,6 +95,11 @@ def test_features_are_built_from_csv_exports_and_replaced_on_a_rerun(spark, tiny
         assert_matches_sql(read_dataset(spark, f"{processed}/{name}.parquet"), name, tiny_tables)
 
 
+def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder of its own"):
+        collection.raw_csv_round_trip(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_merging_the_same_details_again_changes_no_track(spark, awkward_tables, tmp_path):
     first = rows_of(maintenance.upsert_track_catalog(spark, awkward_tables, str(tmp_path)))
     again = rows_of(maintenance.upsert_track_catalog(spark, awkward_tables, str(tmp_path)))
@@ -125,9 +132,18 @@ def test_profile_skips_plots_of_absent_columns(spark, tiny_tables, tmp_path):
     assert ("id", "string", dataset.count(), dataset.count()) in columns
 
 
+def test_collected_playlists_are_profiled_as_written(spark, tiny_tables, tmp_path):
+    entries = run_sql(equivalent_sql("collect_playlist_features"), tiny_tables).to_pylist()
+    as_written = [{name: None if value == "" else value for name, value in entry.items()} for entry in entries]
+    expected = run_sql(equivalent_sql("profile_playlist_dataset"), put(tmp_path, "playlist_tracks", as_written))
+    collected_columns = [row for row in rows_of(expected) if row[0] not in ("popularity", "explicit")]
+    assert_rows(rows_of(profiling.profile_collected_playlists(spark, tiny_tables)), collected_columns)
+
+
 def test_any_csv_can_be_profiled(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_text('my name,value,a.b,feature,day,blank\n"x,\ny",1,0.5,True,2024-01-01,\nNone,4,NaN,True,2024-01-02,\n')
+    header = "my name,value,a.b,feature,day,blank\n"
+    path.write_text(header + '"x,\ny",1,0.5,True,2024-01-01,\nNone,4,NaN,True,2024-01-02,\n')
     assert_rows(
         rows_of(profiling.profile_csv(spark, str(path)), "column_name", "data_type", "n", "top", "q50"),
         [
@@ -148,7 +164,8 @@ def test_a_csv_without_numbers_can_be_profiled(spark, tmp_path):
 
 def test_item_vectors_hold_the_numbers_and_then_the_indicators(spark, awkward_tables, tmp_path):
     spelled_out = rows_of(preparation.item_feature_matrix(spark, awkward_tables, str(tmp_path)))
-    vectors = {row.track_id: list(row.features.toArray()) for row in spark.read.parquet(f"{tmp_path}/item_vectors.parquet").collect()}
+    stored = spark.read.parquet(f"{tmp_path}/item_vectors.parquet")
+    vectors = {row.track_id: list(row.features.toArray()) for row in stored.collect()}
     widths = [max(row[column] for row in spelled_out) + 1 for column in (-3, -2, -1)]
     for track_id, _, *values in spelled_out:
         indicators = [float(at == slot) for slot, width in zip(values[12:], widths, strict=True) for at in range(width)]

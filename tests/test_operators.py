@@ -4,7 +4,6 @@ import random
 from itertools import accumulate
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from tests.support import assert_rows, configured, frame, plan_of, rows_of
 
 
 def test_keep_first_takes_the_whole_row_and_drops_null_keys(spark):
-    rows = frame(spark, [("a", 2, "later"), ("a", 1, None), (None, 0, "x"), ("A", 3, "y")], "id string, n int, v string")
+    records = [("a", 2, "later"), ("a", 1, None), (None, 0, "x"), ("A", 3, "y")]
+    rows = frame(spark, records, "id string, n int, v string")
     assert rows_of(keep_first(rows, ["id"], ["n"])) == [("A", 3, "y"), ("a", 1, None)]
 
 
@@ -100,11 +100,14 @@ def test_components_of_chains_hubs_and_loops(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1_000, 1_001 + n) for n in range(200)] + [(5_000, 5_000)]
     edges += [(rng.randrange(2_000, 2_300), rng.randrange(2_000, 2_300)) for _ in range(150)]
     labeled = connected_components(frame(spark, edges, "a int, b int")).toPandas()
-    assert sorted(map(sorted, labeled.groupby("component").node.agg(set))) == sorted(map(sorted, brute_force.components(edges)))
+    found = labeled.groupby("component").node.agg(set)
+    assert sorted(map(sorted, found)) == sorted(map(sorted, brute_force.components(edges)))
 
 
 def test_labels_spread_by_fewest_hops_then_by_name(spark):
     members = [(0, "z"), (1, None), (2, None), (3, None), (4, "a"), (5, None), (6, None)]
     memberships = [(group, member) for group in (0, 1, 2, 3, 5) for member in (group, group + 1)]
-    spread = nearest_labels(frame(spark, members, "member int, label string"), frame(spark, memberships, "group int, member int"))
+    spread = nearest_labels(
+        frame(spark, members, "member int, label string"), frame(spark, memberships, "group int, member int")
+    )
     assert rows_of(spread) == [(0, "z", 0), (1, "z", 1), (2, "a", 2), (3, "a", 1), (4, "a", 0)]
