@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or print the first rows."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tastelab").setLevel(logging.INFO)
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     result = jobs()[name](create_session(f"tastelab {name}"), **options)
     if save:

@@ -1,4 +1,8 @@
-"""The cleaned views of the raw tables that many jobs start from."""
+"""The cleaned tables that many jobs start from.
+
+Where ``preprocess_catalog`` has stored ``plays`` and ``items`` in the folder, those are read, which saves each
+job a shuffle of the whole log. Otherwise they are derived from the raw tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +10,14 @@ from tastelab.catalog.items import build_items, first_collected, with_audio
 from tastelab.catalog.labels import label_items
 from tastelab.listening.interactions import build_interactions
 from tastelab.listening.plays import distinct_plays, play_matrix
-from tastelab.sources.tables import read_table, read_tables
+from tastelab.schemas import TRACK
+from tastelab.sources.tables import has_table, read_table, read_tables
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play log without repeated rows."""
+    if has_table(spark, data_dir, "plays"):
+        return read_table(spark, data_dir, "plays")
     return distinct_plays(read_table(spark, data_dir, "listens"))
 
 
@@ -21,11 +28,15 @@ def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track."""
+    if has_table(spark, data_dir, "items"):
+        return read_table(spark, data_dir, "items").select(*TRACK)
     return first_collected(read_table(spark, data_dir, "tracks"), "track_id")
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track, with its primary artist."""
+    if has_table(spark, data_dir, "items"):
+        return read_table(spark, data_dir, "items")
     return build_items(*read_tables(spark, data_dir, "tracks", "artists"))
 
 

@@ -3,6 +3,7 @@
 Nothing in this module deletes anything.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -11,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -60,7 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, folder: str | None, job: str) -> str:
     """``folder`` if one is given, otherwise a new place for the job's output in the shared folder."""
-    return folder or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = folder or _new_folder(spark, job)
+    logging.getLogger(__name__).info("Output goes to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -75,6 +73,15 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan behind it. In a loop of joins that estimate is raised to a
     power at every step, until computing it takes longer than the job.
     """
-    path = output_folder(rows.sparkSession, None, "scratch")
+    path = _new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -125,7 +125,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
 
 

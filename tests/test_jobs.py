@@ -95,6 +95,12 @@ def test_features_are_built_from_csv_exports_and_replaced_on_a_rerun(spark, tiny
         assert_matches_sql(read_dataset(spark, f"{processed}/{name}.parquet"), name, tiny_tables)
 
 
+def test_later_jobs_run_on_the_processed_folder_alone(spark, awkward_tables, tmp_path):
+    stages.preprocess_catalog(spark, awkward_tables, str(tmp_path))
+    for name in ("most_played_tracks", "recommend_from_history"):
+        assert_matches_sql(cli.jobs()[name](spark, str(tmp_path)), name, awkward_tables)
+
+
 def test_an_export_refuses_to_replace_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError, match="folder of its own"):
         collection.raw_csv_round_trip(spark, str(tmp_path), f"file:{tmp_path}/")

@@ -4,11 +4,15 @@ import pytest
 
 from tastelab.cli import jobs
 from tastelab.plans.sql import stated_queries
+from tastelab.session import run_together
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(jobs()[name](spark, folder), name, folder)
+def test_query_matches_its_sql(spark, sample_tables, awkward_tables, name):
+    query = jobs()[name]
+    run_together(
+        spark,
+        lambda: assert_matches_sql(query(spark, sample_tables), name, sample_tables),
+        lambda: assert_matches_sql(query(spark, awkward_tables), name, awkward_tables),
+    )
