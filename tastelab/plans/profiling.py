@@ -27,7 +27,7 @@ def profile_playlist_dataset(
 
     Returns the summary. Popularity and the main audio features are plotted, as far as the dataset has them.
     """
-    rows = read_dataset(spark, table_path(spark, data_dir, table))
+    rows = _read_for_many_passes(spark, table_path(spark, data_dir, table))
     numeric = summary.numeric_columns(rows)
     return _write_profile(rows, [name for name in _PLOTTED if name in numeric], out_dir)
 
@@ -52,7 +52,7 @@ def playlist_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Profile a headered CSV whose columns are not known: infer their types and plot every numeric one."""
-    rows = checkpoint(read_dataset(spark, path))
+    rows = _read_for_many_passes(spark, path)
     described = _write_profile(rows, summary.numeric_columns(rows), out_dir)
     return summary.column_info(rows).select("column_name", "data_type", "n_rows").join(described, "column_name")
 
@@ -103,6 +103,12 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.estimated_quartiles(read_table(spark, data_dir, "audio_features"), AUDIO_MEASURES)
 
 
+def _read_for_many_passes(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet is cheap to scan again by column; text is parsed only once."""
+    rows = read_dataset(spark, path)
+    return rows if path.endswith(".parquet") else checkpoint(rows)
+
+
 def _write_profile(rows: DataFrame, plotted: Sequence[str], out_dir: str | None) -> DataFrame:
     out_dir = output_folder(rows.sparkSession, out_dir, "profile")
     return run_together(

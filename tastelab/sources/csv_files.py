@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataF
         raise ValueError(f"{path} lacks the columns {absent}.")
     typed = {name: _convert(F.col(name), kind) for name, kind in schema.items() if name not in absent}
     if absent:
-        typed["line_no"] = _file_order(text.inputFiles())
+        text = _with_line_numbers(text)
     return text.withColumns(typed).select(*schema)
 
 
@@ -83,8 +83,12 @@ def _convert(text: Column, kind: str) -> Column:
     return text.try_cast(kind)
 
 
-def _file_order(files: list[str]) -> Column:
-    """The file's place by name in the high bits, and the row's place in its task in the low ones."""
-    names = sorted(path.rpartition("/")[2] for path in files)
-    file_no = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name"))
-    return file_no * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK
+def _with_line_numbers(text: DataFrame) -> DataFrame:
+    """Put the file's place by name in the high bits of ``line_no``, and the row's place in its task in the low."""
+    names = "/".join(sorted({path.rpartition("/")[2] for path in text.inputFiles()}))
+    one_row_per_file = text.sparkSession.range(1).select(F.posexplode(F.split(F.lit(names), "/")))
+    return (
+        text.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()})
+        .join(F.broadcast(one_row_per_file.toDF("_file_no", "_file")), "_file", "left")
+        .withColumn("line_no", F.expr(f"_file_no * {_ROWS_PER_TASK} + _row % {_ROWS_PER_TASK}"))
+    )

@@ -21,6 +21,7 @@ TIMES = [
     "",
     None,
 ]
+# Made up for the tests: the ways in which a response can fail.
 BROKEN_BODIES = [
     None,
     "",

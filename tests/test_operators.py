@@ -4,6 +4,7 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(spark):
         assert "skew=true" not in plan_of(plain)
 
 
+def test_skew_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same type"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_running_total_spans_ranges(spark):
     rows = [("hot" if n % 3 == 0 else f"g{n % 20}", n, n % 7) for n in range(900)]
     expected = []
