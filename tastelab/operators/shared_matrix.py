@@ -21,8 +21,9 @@ from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# At 16 bytes an entry, the largest broadcast is 64 MB plus the ids.
-MAX_SHARED_ENTRIES = 4_000_000
+# The most entries to broadcast. At 16 bytes an entry, the default allows 80 MB plus the ids.
+LIMIT_SETTING = "spark.tastelab.broadcastMatrixEntries"
+_DEFAULT_LIMIT = 5_000_000
 _QUERIES_PER_STEP = 32
 _FLOOR_SPACING = 16
 
@@ -37,9 +38,9 @@ class SharedMatrix:
     _broadcast: Broadcast
 
     @classmethod
-    def if_small(cls, entries: DataFrame, limit: int = MAX_SHARED_ENTRIES) -> Self | None:
-        """Broadcast a table of (row id, column id, value), unless it has more than ``limit`` rows."""
-        if entries.count() > limit:
+    def if_small(cls, entries: DataFrame) -> Self | None:
+        """Broadcast a table of (row id, column id, value), unless it has more rows than ``LIMIT_SETTING`` allows."""
+        if entries.count() > int(entries.sparkSession.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT))):
             return None
         row_id, column_id, value = entries.toArrow().columns
         (row_ids, rows), (column_ids, columns) = number_ids(row_id), number_ids(column_id)
