@@ -45,15 +45,14 @@ class VersionedTable:
         """Store the starting rows as version 0, unless an earlier run has done so."""
         self.commit(rows, version=0)
 
-    def commit(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> bool:
+    def commit(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Store ``rows``, and drop the keys in ``removed``, all or nothing.
 
         A ``version`` that the table has already reached is skipped, which makes replays harmless.
-        Returns whether anything was written.
         """
         latest = self.version()
         if version is not None and version <= latest:
-            return False
+            return
         version = latest + 1 if version is None else version
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
@@ -61,7 +60,6 @@ class VersionedTable:
         self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
         if self.key and len(self._live()) > self.compact_after:
             self._publish(self._current_rows(), version, "snapshot")
-        return True
 
     def read(self, version_column: str | None = None) -> DataFrame:
         """The table as it stands, optionally with the version that wrote each row."""

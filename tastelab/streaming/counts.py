@@ -7,9 +7,10 @@ from tastelab.catalog.labels import PLAYCOUNT_THRESHOLD, track_playcounts
 from tastelab.functions.numeric import reaches
 from tastelab.functions.times import utc_date
 from tastelab.listening.interactions import pair_behaviour
-from tastelab.listening.plays import PAIR, distinct_plays
+from tastelab.listening.plays import PAIR
 from tastelab.operators.ranking import top_k_per_group
 from tastelab.sources.versioned import VersionedTable
+from tastelab.streaming.arrivals import first_arrivals
 from tastelab.streaming.runner import StreamRun
 
 
@@ -17,7 +18,7 @@ def maintain_pair_behaviour(listens: DataFrame, run: StreamRun) -> DataFrame:
     """Upsert the ``pair_behaviour`` of the pairs that each batch changes, and return the table."""
     behaviour = pair_behaviour(listens)
     table = VersionedTable(listens.sparkSession, f"{run.folder}/pairs", key=PAIR, schema=behaviour.schema.toDDL())
-    run.for_each_batch(behaviour, "pairs", table.commit, mode="update")
+    run.for_each_batch(behaviour, "pairs", table.commit)
     return table.read()
 
 
@@ -53,7 +54,7 @@ def maintain_labels(
         )
         table.commit(changed, version)
 
-    run.for_each_batch(distinct_plays(listens.where("track_id IS NOT NULL")), "labels", store)
+    run.for_each_batch(first_arrivals(listens.where("track_id IS NOT NULL")), "labels", store)
     return table.read().drop("earliest")
 
 
@@ -62,27 +63,29 @@ def maintain_daily_chart(listens: DataFrame, run: StreamRun, k: int) -> DataFram
 
     Counts only rise, so a day's new chart lies within its old chart and the counts that the batch changed.
     """
-    table = VersionedTable(
-        listens.sparkSession,
-        f"{run.folder}/chart",
-        key=("play_date",),
-        schema="play_date date, rank int, track_id string, plays bigint, listeners bigint",
+    spark, key = listens.sparkSession, ["play_date", "track_id"]
+    figures = "track_id string, plays bigint, listeners bigint"
+    totals = VersionedTable(spark, f"{run.folder}/daily_totals", key=tuple(key), schema=f"play_date date, {figures}")
+    chart = VersionedTable(
+        spark, f"{run.folder}/chart", key=("play_date",), schema=f"play_date date, rank int, {figures}"
     )
-    timed = listens.where("track_id IS NOT NULL AND played_at IS NOT NULL")
-    day = utc_date("played_at").alias("play_date")
-    new_plays = distinct_plays(timed).select(day, "track_id", F.lit(True).alias("is_play"))
-    new_listeners = timed.select(day, *PAIR).distinct().selectExpr("play_date", "track_id", "false")
-    counts = (
-        new_plays.union(new_listeners)
-        .groupBy("play_date", "track_id")
-        .agg(F.expr("count_if(is_play) AS plays"), F.expr("count_if(NOT is_play) AS listeners"))
+    # Every listen stands for a play and, with the play left out, for a listener of the track on that day.
+    plays_and_listeners = listens.where("track_id IS NOT NULL AND played_at IS NOT NULL").select(
+        utc_date("played_at").alias("play_date"),
+        *PAIR,
+        F.expr("explode(array((played_at, artist_ids, context_type), NULL)) AS play"),
     )
 
-    def store(changed: DataFrame, version: int) -> None:
-        charted = table.read().drop("rank").join(changed.select("play_date").distinct(), "play_date")
-        unchanged = charted.join(changed, ["play_date", "track_id"], "left_anti")
-        chart = top_k_per_group(changed.unionByName(unchanged), ["play_date"], [F.desc("plays"), "track_id"], k)
-        table.commit(chart, version)
+    def store(new: DataFrame, version: int) -> None:
+        added = new.groupBy(*key).agg(F.count("play").alias("plays"), F.count_if(F.isnull("play")).alias("listeners"))
+        earlier = totals.read().join(added, key, "left_semi")
+        sums = [F.sum(name).alias(name) for name in ("plays", "listeners")]
+        totals.commit(added.unionByName(earlier).groupBy(*key).agg(*sums), version)
 
-    run.for_each_batch(counts, "chart", store, mode="update")
-    return table.read()
+        changed = totals.written_after(version - 1)
+        charted = chart.read().drop("rank").join(changed.select("play_date").distinct(), "play_date")
+        contenders = changed.unionByName(charted.join(changed, key, "left_anti"))
+        chart.commit(top_k_per_group(contenders, ["play_date"], [F.desc("plays"), "track_id"], k), version)
+
+    run.for_each_batch(first_arrivals(plays_and_listeners), "chart", store)
+    return chart.read()

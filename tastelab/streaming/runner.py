@@ -39,16 +39,17 @@ class StreamRun:
         self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), table)
         return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-    def for_each_batch(
-        self, stream: DataFrame, table: str, store: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> None:
-        """Call ``store`` with every batch and its version, from 1. After a stop, the last batch may come again."""
+    def for_each_batch(self, stream: DataFrame, table: str, store: Callable[[DataFrame, int], None]) -> None:
+        """Call ``store`` with every batch's new or changed rows and its version, from 1.
+
+        After a stop, the last batch may come again under the same version.
+        """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The checkpoint updates the stream's state once, however often ``store`` reads the batch, if at all.
             store(checkpoint(batch), batch_id + 1)
 
-        self._run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), table)
+        self._run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), table)
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter, table: str) -> None:
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}

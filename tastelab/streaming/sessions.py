@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastelab.functions.times import MICROS_PER_SECOND
-from tastelab.listening.plays import distinct_plays
 from tastelab.operators.joins import skew_join
 from tastelab.sources.storage import checkpoint
 from tastelab.sources.versioned import VersionedTable
+from tastelab.streaming.arrivals import first_arrivals
 from tastelab.streaming.runner import StreamRun
 
 IDLE_MINUTES = 30
@@ -44,7 +44,7 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
         absorbed = spans.where("NOT is_new AND first != session_start").selectExpr("user_id", "first AS session_start")
         sessions.commit(_with_track_counts(changed, slot_tracks.read(), gap), version, removed=absorbed)
 
-    run.for_each_batch(distinct_plays(listens.where("played_at IS NOT NULL")), "sessions", store)
+    run.for_each_batch(first_arrivals(listens.where("played_at IS NOT NULL")), "sessions", store)
     return sessions.read()
 
 
