@@ -31,8 +31,9 @@ def sound_clusters(audio: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         partitions = math.ceil(n / _TRACKS_PER_PARTITION)
         laid_out = vectors.repartition(partitions, "track_id").sortWithinPartitions("track_id")
         points = checkpoint(laid_out).withColumn("features", array_to_vector(F.col("vector")))
-        kmeans = KMeans(k=k, seed=SEED, maxIter=_KMEANS_ITERATIONS, tol=_KMEANS_TOLERANCE, predictionCol="cluster")
-        assigned = kmeans.fit(points).transform(points)
+        # Unlike the block solver, the row solver copes with fewer distinct tracks than clusters.
+        kmeans = KMeans(k=k, seed=SEED, maxIter=_KMEANS_ITERATIONS, tol=_KMEANS_TOLERANCE, solver="row")
+        assigned = kmeans.setPredictionCol("cluster").fit(points).transform(points)
     means = mean_vector("vector", len(AUDIO_MEASURES))
     clusters = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("size"), means.alias("mean")))
     distance = vector_length(F.zip_with("vector", "mean", lambda own, centre: own - centre))

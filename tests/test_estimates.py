@@ -9,8 +9,9 @@ import pytest
 from tastelab.plans import discovery, listening, profiling, recommendation
 from tastelab.plans.sql import equivalent_sql
 from tastelab.recommend.walks import STOP_CHANCE
+from tastelab.schemas import AUDIO_MEASURES
 from tests import brute_force
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, put, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
@@ -118,6 +119,16 @@ def test_sound_clusters_are_tight_and_repeatable(spark, sample_tables, tmp_path)
     assert_rows(rows_of(discovery.cluster_tracks_by_audio(spark, sample_tables)), result)
 
 
+def test_tracks_that_sound_the_same_form_one_cluster(spark, tmp_path):
+    alike = [{"track_id": name, **dict.fromkeys(AUDIO_MEASURES, 0.1)} for name in "abc"]
+    clusters = discovery.cluster_tracks_by_audio(spark, put(tmp_path, "audio_features", alike))
+    assert rows_of(clusters) == [(name, 0, 0.0) for name in "abc"]
+
+
+def test_an_empty_log_has_no_heavy_tracks(spark, tmp_path):
+    assert rows_of(listening.approx_heavy_tracks(spark, put(tmp_path, "listens", []))) == []
+
+
 def test_genres_come_from_the_nearest_collaborator(spark, tables):
     first = "FROM {0}s WHERE {0}_id NOTNULL QUALIFY line_no = min(line_no) OVER (PARTITION BY {0}_id)"
     genres = rows_of(run_sql(first.format("artist"), tables), "artist_id", "genres")
