@@ -78,7 +78,8 @@ def maintain_daily_chart(listens: DataFrame, run: StreamRun, k: int) -> DataFram
 
     def store(new: DataFrame, version: int) -> None:
         added = new.groupBy(*key).agg(F.count("play").alias("plays"), F.count_if(F.isnull("play")).alias("listeners"))
-        earlier = totals.read().join(added, key, "left_semi")
+        first_day = new.agg(F.min("play_date")).first()[0]
+        earlier = totals.read().where(F.col("play_date") >= first_day).join(added, key, "left_semi")
         sums = [F.sum(name).alias(name) for name in ("plays", "listeners")]
         totals.commit(added.unionByName(earlier).groupBy(*key).agg(*sums), version)
 

@@ -24,10 +24,11 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
     slot_tracks = VersionedTable(
         spark, f"{run.folder}/slot_tracks", schema="user_id string, slot bigint, track_id string"
     )
+    # Keyed by their end, the sessions that were over before a batch's earliest play are skipped in the scan.
     sessions = VersionedTable(
         spark,
         f"{run.folder}/sessions",
-        key=_SESSION,
+        key=("user_id", "session_end"),
         schema="user_id string, session_start timestamp, session_end timestamp, plays bigint, n_tracks bigint",
     )
 
@@ -35,13 +36,18 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
         plays = plays.withColumn("slot", _slot("played_at", gap))
         slot_tracks.commit(plays.select("user_id", "slot", "track_id").distinct(), version)
         spans = checkpoint(_merge_spans(plays, sessions.read(), gap))
-        changed = (
+        changed = checkpoint(
             spans.groupBy(*_SESSION)
             .agg(F.max("last").alias("session_end"), F.sum("plays").alias("plays"), F.max("is_new").alias("is_new"))
             .where("is_new")
             .drop("is_new")
         )
-        absorbed = spans.where("NOT is_new AND first != session_start").selectExpr("user_id", "first AS session_start")
+        absorbed = (
+            spans.where("NOT is_new")
+            .join(changed, list(_SESSION))
+            .where("last != session_end")
+            .selectExpr("user_id", "last AS session_end")
+        )
         sessions.commit(_with_track_counts(changed, slot_tracks.read(), gap), version, removed=absorbed)
 
     run.for_each_batch(first_arrivals(listens.where("played_at IS NOT NULL")), "sessions", store)
@@ -58,7 +64,9 @@ def _merge_spans(plays: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
     new = plays.groupBy("user_id", "slot").agg(
         F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count("*").alias("plays")
     )
-    old = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+    earliest = plays.agg(F.unix_micros(F.min("played_at"))).first()[0] or 0
+    within_reach = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest - gap)))
+    old = within_reach.join(plays.select("user_id").distinct(), "user_id", "left_semi")
     in_order = Window.partitionBy("user_id").orderBy("first", "is_new")
     busy_until = F.max(F.unix_micros("last")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.coalesce(F.unix_micros("first") - busy_until > gap, F.lit(True))

@@ -1,18 +1,21 @@
-"""Every query that SQL can state returns the same rows as that statement."""
+"""Every query that SQL can state returns the same rows as that statement, by a plan fit for a cluster."""
+
+import re
 
 import pytest
 
 from tastelab.cli import jobs
 from tastelab.plans.sql import stated_queries
 from tastelab.session import run_together
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_sql(spark, sample_tables, awkward_tables, name):
-    query = jobs()[name]
-    run_together(
-        spark,
-        lambda: assert_matches_sql(query(spark, sample_tables), name, sample_tables),
-        lambda: assert_matches_sql(query(spark, awkward_tables), name, awkward_tables),
-    )
+    def check(folder):
+        result = jobs()[name](spark, folder)
+        assert_matches_sql(result, name, folder)
+        return result
+
+    result, _ = run_together(spark, lambda: check(sample_tables), lambda: check(awkward_tables))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
