@@ -42,7 +42,7 @@ def refresh_labels_incrementally(spark: SparkSession, data_dir: str, out_dir: st
     catalog = track_ids(read_table(spark, data_dir, "tracks"))
     out_dir = output_folder(spark, out_dir, "history")
     history = _merged_history(spark, data_dir, out_dir)
-    labels = VersionedTable(spark, f"{out_dir}/labels", key=("track_id",))
+    labels = VersionedTable(spark, f"{out_dir}/history_labels", key=("track_id",))
     labels.initialize(label_items(catalog, history.read().where("NOT is_new")))
     changes = checkpoint(add_plays_to_labels(labels.read(), history.written_after(labels.version())))
     labels.commit(changes.select("track_id", "playcount", "preferred"), version=history.version())

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastelab.sources.storage import create_marker, list_names
 
@@ -54,7 +55,7 @@ class VersionedTable:
         if version is not None and version <= latest:
             return
         version = latest + 1 if version is None else version
-        changes = rows.withColumn("_removed", F.lit(False))
+        changes = self._with_all_columns(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
@@ -71,6 +72,11 @@ class VersionedTable:
         later = [commit for commit in self._log() if commit.version > version and not commit.is_snapshot]
         return self._scan(later).where("NOT _removed").drop("_removed", "_version")
 
+    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
+        """Fill in the declared columns that the rows lack, so that readers without the schema see them too."""
+        declared = StructType.fromDDL(self.schema) if self.schema else []
+        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in rows.columns})
+
     def _current_rows(self) -> DataFrame:
         commits = self._live()
         rows = self._scan(commits)

@@ -12,7 +12,7 @@ from tastelab.streaming.runner import StreamRun
 
 def ingest_plays(recent_pages: DataFrame, run: StreamRun) -> DataFrame:
     """Store each play reported by the stream once, and return the play table."""
-    return run.append(distinct_plays(reported_plays(recent_pages)), "plays")
+    return run.append(distinct_plays(reported_plays(recent_pages)), "polled_plays")
 
 
 def upsert_artists(detail_batches: DataFrame, artists: DataFrame, run: StreamRun) -> DataFrame:

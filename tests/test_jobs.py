@@ -123,7 +123,7 @@ def test_labels_count_each_polled_play_once(spark, tmp_path):
     put(data, "recent_pages", [poll(2, "a", "a", "b")])
     assert maintenance.merge_new_plays(spark, folder, out).count() == 4
     assert rows_of(maintenance.refresh_labels_incrementally(spark, folder, out)) == [("b", 0, 1, 0, 0)]
-    labels = VersionedTable(spark, f"{out}/labels", key=("track_id",)).read()
+    labels = VersionedTable(spark, f"{out}/history_labels", key=("track_id",)).read()
     assert rows_of(labels) == [("a", 2, 1), ("b", 1, 0), ("c", 0, 0)]
 
 
