@@ -1,10 +1,14 @@
 """Parquet tables that take inserts and upserts without being rewritten.
 
-A commit writes only its own rows, to a new folder under ``data/``, and then creates an empty marker under
-``log/``. Readers follow the markers, so they never see a commit that stopped midway.
+A commit writes only its own rows, to a new folder under ``data/``, along with a manifest of the folders that
+then make up each partition. Last it creates an empty marker under ``log/``. Readers follow the latest marker, so
+they never see a commit that stopped midway.
 """
 
+import json
 import uuid
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastelab.sources.storage import create_marker, list_names
+from tastelab.sources.storage import create_marker, list_names, read_text, write_text
+
+_PARTITION_PREFIX = "_partition="
 
 
 class _Commit(NamedTuple):
@@ -21,14 +27,28 @@ class _Commit(NamedTuple):
     name: str
 
 
+class _Manifest(NamedTuple):
+    schema: str | None
+    partition: str | None
+    folders: list[str]
+
+
+def key_bucket(buckets: int, *key: str) -> str:
+    """A ``partition`` expression that deals the keys evenly into ``buckets`` partitions."""
+    return f"pmod(xxhash64({', '.join(key)}), {buckets})"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A stored table that grows by numbered commits, with one writer at a time.
 
     Without a ``key``, commits append. With one, a commit replaces all rows of each key it holds, unless the
-    stored rows are greater in the ``recency`` columns; every ``compact_after`` commits are then folded into a
-    snapshot, so that reading stays cheap. Superseded folders are left to the storage's retention rules.
-    With a ``schema``, the table can be read as empty before its first commit.
+    stored rows are greater in the ``recency`` columns. With a ``schema``, the table can be read as empty before
+    its first commit.
+
+    ``partition`` is a SQL expression over the key that gives a whole number, such as a day or a ``key_bucket``.
+    Partitions are read and compacted separately: one that is spread over more than ``compact_after`` folders is
+    folded into one. Superseded folders are left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -36,11 +56,16 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     recency: tuple[str, ...] = ()
     schema: str | None = None
-    compact_after: int = 50
+    partition: str | None = None
+    compact_after: int = 20
+
+    def versions(self) -> list[int]:
+        """The numbers of all commits, in order."""
+        return [commit.version for commit in self._log() if not commit.is_snapshot]
 
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
-        return max((commit.version for commit in self._log()), default=-1)
+        return max(self.versions(), default=-1)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0, unless an earlier run has done so."""
@@ -54,54 +79,82 @@ class VersionedTable:
         latest = self.version()
         if version is not None and version <= latest:
             return
+        if (stored := self._manifest().partition) != self.partition:
+            raise ValueError(f"Table {self.path} is partitioned by {stored}, not by {self.partition}.")
         version = latest + 1 if version is None else version
-        changes = self._with_all_columns(rows).withColumn("_removed", F.lit(False))
+        changes = self._as_declared(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
-        if self.key and len(self._live()) > self.compact_after:
-            self._publish(self._current_rows(), version, "snapshot")
-
-    def read(self, version_column: str | None = None) -> DataFrame:
-        """The table as it stands, optionally with the version that wrote each row."""
-        rows = self._current_rows().drop("_removed")
+        folders = self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
+        spread = Counter(map(_partition_number, folders))
+        if scattered := {number for number, count in spread.items() if count > self.compact_after}:
+            self._publish(self._current_rows(scattered), version, "snapshot", replaced=scattered)
+
+    def read(self, version_column: str | None = None, partitions: Container[int] | None = None) -> DataFrame:
+        """The table as it stands, or only some ``partitions``; optionally with the version that wrote each row."""
+        rows = self._current_rows(partitions).drop("_removed")
         return rows.withColumnRenamed("_version", version_column) if version_column else rows.drop("_version")
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys, read from those partitions only in which the keys fall."""
+        touched = None
+        if self.partition:
+            touched = {row[0] for row in keys.selectExpr(self.partition).distinct().collect()}
+        return self.read(partitions=touched).join(keys, list(self.key), "left_semi")
+
     def written_after(self, version: int) -> DataFrame:
         """The rows stored by later commits than ``version``, for bringing a derived table up to date."""
         later = [commit for commit in self._log() if commit.version > version and not commit.is_snapshot]
-        return self._scan(later).where("NOT _removed").drop("_removed", "_version")
-
-    def _with_all_columns(self, rows: DataFrame) -> DataFrame:
-        """Fill in the declared columns that the rows lack, so that readers without the schema see them too."""
-        declared = StructType.fromDDL(self.schema) if self.schema else []
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in rows.columns})
-
-    def _current_rows(self) -> DataFrame:
-        commits = self._live()
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
+        folders = [folder for commit in later for folder in self._folders_of(commit.name)]
+        return self._scan(self._manifest(), folders).where("NOT _removed").drop("_removed", "_version")
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        """The rows in the declared columns and types, if there are any; columns that the rows lack are null."""
+        if not self.schema:
+            return rows
+        fields = StructType.fromDDL(self.schema)
+        rows = rows.withColumns({name: F.lit(None) for name in fields.names if name not in rows.columns})
+        return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+
+    def _current_rows(self, partitions: Container[int] | None) -> DataFrame:
+        manifest = self._manifest()
+        folders = [name for name in manifest.folders if partitions is None or _partition_number(name) in partitions]
+        rows = self._scan(manifest, folders)
+        if self.key and len(folders) > len(set(map(_partition_number, folders))):
             newest = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.recency, "_version")))
             rows = rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age")
         return rows.where("NOT _removed")
 
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _publish(self, rows: DataFrame, version: int, kind: str, replaced: Container[int] = ()) -> list[str]:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
+        placed = rows.withColumn("_partition", F.expr(self.partition or "0"))
+        if self.partition:
+            placed = placed.hint("rebalance", "_partition")
+        placed.write.partitionBy("_partition").parquet(f"{self.path}/data/{name}")
+        kept = [folder for folder in self._manifest().folders if _partition_number(folder) not in replaced]
+        manifest = _Manifest(rows.schema.toDDL(), self.partition, kept + self._folders_of(name))
+        write_text(self.spark, f"{self.path}/data/{name}/_manifest.json", json.dumps(manifest._asdict()))
         create_marker(self.spark, f"{self.path}/log/{name}")
+        return manifest.folders
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(f"{self.schema}, _removed boolean, _version bigint")
-        elif not commits:
+    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if not manifest.schema:
             raise FileNotFoundError(f"Table {self.path} has no commits to read.")
-        return reader.parquet(*[f"{self.path}/data/{commit.name}" for commit in commits])
+        return self.spark.read.schema(manifest.schema).parquet(*[f"{self.path}/data/{name}" for name in folders])
+
+    def _folders_of(self, commit: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/data/{commit}")
+        return [f"{commit}/{name}" for name in names if name.startswith(_PARTITION_PREFIX)]
+
+    def _manifest(self) -> _Manifest:
+        if log := self._log():
+            return _Manifest(**json.loads(read_text(self.spark, f"{self.path}/data/{log[-1].name}/_manifest.json")))
+        return _Manifest(self.schema and f"{self.schema}, _removed boolean, _version bigint", self.partition, [])
 
     def _log(self) -> list[_Commit]:
         names = list_names(self.spark, f"{self.path}/log")
         return sorted(_Commit(int(name.split("-")[0]), "-snapshot-" in name, name) for name in names)
 
-    def _live(self) -> list[_Commit]:
-        log = self._log()
-        return log[max((at for at, commit in enumerate(log) if commit.is_snapshot), default=0) :]
+
+def _partition_number(folder: str) -> int:
+    return int(folder.rpartition(_PARTITION_PREFIX)[2])

@@ -1,5 +1,7 @@
 """Keeping play counts, labels and charts current from a stream of listens."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tastelab.functions.times import utc_date
 from tastelab.listening.interactions import pair_behaviour
 from tastelab.listening.plays import PAIR
 from tastelab.operators.ranking import top_k_per_group
-from tastelab.sources.versioned import VersionedTable
+from tastelab.sources.versioned import VersionedTable, key_bucket
 from tastelab.streaming.arrivals import first_arrivals
 from tastelab.streaming.runner import StreamRun
 
@@ -17,7 +19,13 @@ from tastelab.streaming.runner import StreamRun
 def maintain_pair_behaviour(listens: DataFrame, run: StreamRun) -> DataFrame:
     """Upsert the ``pair_behaviour`` of the pairs that each batch changes, and return the table."""
     behaviour = pair_behaviour(listens)
-    table = VersionedTable(listens.sparkSession, f"{run.folder}/pairs", key=PAIR, schema=behaviour.schema.toDDL())
+    table = VersionedTable(
+        listens.sparkSession,
+        f"{run.folder}/pairs",
+        key=PAIR,
+        schema=behaviour.schema.toDDL(),
+        partition=key_bucket(run.buckets, *PAIR),
+    )
     run.for_each_batch(behaviour, "pairs", table.commit)
     return table.read()
 
@@ -34,6 +42,7 @@ def maintain_labels(
         f"{run.folder}/labels",
         key=("track_id",),
         schema="track_id string, playcount bigint, preferred int, preferred_since timestamp, earliest array<timestamp>",
+        partition=key_bucket(run.buckets, "track_id"),
     )
     table.initialize(track_ids.selectExpr("track_id", "0L AS playcount", "0 AS preferred"))
 
@@ -46,7 +55,7 @@ def maintain_labels(
         )
         earliest = f"slice(array_sort(flatten(array_compact(array(earliest, added_times)))), 1, {threshold})"
         changed = (
-            added.join(table.read().join(added, "track_id", "left_semi"), "track_id")
+            added.join(table.lookup(added), "track_id")
             .join(added_times, "track_id", "left")
             .selectExpr("track_id", "playcount + added AS playcount", f"{earliest} AS earliest")
             .withColumn("preferred", reaches(F.col("playcount"), threshold))
@@ -65,10 +74,9 @@ def maintain_daily_chart(listens: DataFrame, run: StreamRun, k: int) -> DataFram
     """
     spark, key = listens.sparkSession, ["play_date", "track_id"]
     figures = "track_id string, plays bigint, listeners bigint"
-    totals = VersionedTable(spark, f"{run.folder}/daily_totals", key=tuple(key), schema=f"play_date date, {figures}")
-    chart = VersionedTable(
-        spark, f"{run.folder}/chart", key=("play_date",), schema=f"play_date date, rank int, {figures}"
-    )
+    by_day = partial(VersionedTable, spark, partition="unix_date(play_date)")
+    totals = by_day(f"{run.folder}/daily_totals", key=tuple(key), schema=f"play_date date, {figures}")
+    chart = by_day(f"{run.folder}/chart", key=("play_date",), schema=f"play_date date, rank int, {figures}")
     # Every listen stands for a play and, with the play left out, for a listener of the track on that day.
     plays_and_listeners = listens.where("track_id IS NOT NULL AND played_at IS NOT NULL").select(
         utc_date("played_at").alias("play_date"),
@@ -78,13 +86,11 @@ def maintain_daily_chart(listens: DataFrame, run: StreamRun, k: int) -> DataFram
 
     def store(new: DataFrame, version: int) -> None:
         added = new.groupBy(*key).agg(F.count("play").alias("plays"), F.count_if(F.isnull("play")).alias("listeners"))
-        first_day = new.agg(F.min("play_date")).first()[0]
-        earlier = totals.read().where(F.col("play_date") >= first_day).join(added, key, "left_semi")
         sums = [F.sum(name).alias(name) for name in ("plays", "listeners")]
-        totals.commit(added.unionByName(earlier).groupBy(*key).agg(*sums), version)
+        totals.commit(added.unionByName(totals.lookup(added)).groupBy(*key).agg(*sums), version)
 
         changed = totals.written_after(version - 1)
-        charted = chart.read().drop("rank").join(changed.select("play_date").distinct(), "play_date")
+        charted = chart.lookup(changed.select("play_date").distinct()).drop("rank")
         contenders = changed.unionByName(charted.join(changed, key, "left_anti"))
         chart.commit(top_k_per_group(contenders, ["play_date"], [F.desc("plays"), "track_id"], k), version)
 

@@ -28,10 +28,12 @@ class StreamRun:
 
     With ``poll_seconds`` it looks for new files at that interval until it is stopped. Otherwise it works off
     the files that are there and returns. Either way, the next run in the same ``folder`` carries on from there.
+    Tables that are keyed by ids are stored in ``buckets`` partitions, which is fixed at the first run.
     """
 
     folder: str
     poll_seconds: int = 0
+    buckets: int = 16
 
     def append(self, stream: DataFrame, table: str) -> DataFrame:
         """Append the stream to a Parquet table, and return that table."""

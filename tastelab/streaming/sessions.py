@@ -4,6 +4,8 @@ Plays are first counted per time slot as long as the idle gap. All plays of a sl
 the window that merges a user's sessions runs over at most a row or two per slot, however much the user plays.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,26 +18,32 @@ from tastelab.streaming.runner import StreamRun
 
 IDLE_MINUTES = 30
 _SESSION = ("user_id", "session_start")
+# One day, at the default gap.
+_SLOTS_PER_PARTITION = 48
 
 
 def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Keep every user's sessions, which end after more than ``idle_minutes`` without a play."""
     spark, gap = listens.sparkSession, idle_minutes * 60 * MICROS_PER_SECOND
     slot_tracks = VersionedTable(
-        spark, f"{run.folder}/slot_tracks", schema="user_id string, slot bigint, track_id string"
+        spark,
+        f"{run.folder}/slot_tracks",
+        schema="user_id string, slot bigint, track_id string",
+        partition=f"floor(slot / {_SLOTS_PER_PARTITION})",
     )
-    # Keyed by their end, the sessions that were over before a batch's earliest play are skipped in the scan.
+    # Partitioned by their end, the sessions that were over before a batch's earliest play are not read.
     sessions = VersionedTable(
         spark,
         f"{run.folder}/sessions",
         key=("user_id", "session_end"),
         schema="user_id string, session_start timestamp, session_end timestamp, plays bigint, n_tracks bigint",
+        partition=f"floor(unix_micros(session_end) / {gap * _SLOTS_PER_PARTITION})",
     )
 
     def store(plays: DataFrame, version: int) -> None:
         plays = plays.withColumn("slot", _slot("played_at", gap))
         slot_tracks.commit(plays.select("user_id", "slot", "track_id").distinct(), version)
-        spans = checkpoint(_merge_spans(plays, sessions.read(), gap))
+        spans = checkpoint(_merge_spans(plays, sessions, gap))
         changed = checkpoint(
             spans.groupBy(*_SESSION)
             .agg(F.max("last").alias("session_end"), F.sum("plays").alias("plays"), F.max("is_new").alias("is_new"))
@@ -48,7 +56,7 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
             .where("last != session_end")
             .selectExpr("user_id", "last AS session_end")
         )
-        sessions.commit(_with_track_counts(changed, slot_tracks.read(), gap), version, removed=absorbed)
+        sessions.commit(_with_track_counts(changed, slot_tracks, gap), version, removed=absorbed)
 
     run.for_each_batch(first_arrivals(listens.where("played_at IS NOT NULL")), "sessions", store)
     return sessions.read()
@@ -59,13 +67,19 @@ def _slot(instant: str, gap: int) -> Column:
     return F.expr(f"({micros} - pmod({micros}, {gap})) DIV {gap}")
 
 
-def _merge_spans(plays: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
+def _from_slot(table: VersionedTable, slot: int | None) -> DataFrame:
+    """The partitions that hold ``slot`` and all later ones; none if there is no slot."""
+    return table.read(partitions=() if slot is None else range(slot // _SLOTS_PER_PARTITION, sys.maxsize))
+
+
+def _merge_spans(plays: DataFrame, sessions: VersionedTable, gap: int) -> DataFrame:
     """The new slots and their users' stored sessions as time spans, each with the start of its merged session."""
     new = plays.groupBy("user_id", "slot").agg(
         F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count("*").alias("plays")
     )
-    earliest = plays.agg(F.unix_micros(F.min("played_at"))).first()[0] or 0
-    within_reach = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(earliest - gap)))
+    earliest = plays.agg(F.unix_micros(F.min("played_at"))).first()[0]
+    stored = _from_slot(sessions, None if earliest is None else earliest // gap - 1)
+    within_reach = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit((earliest or 0) - gap)))
     old = within_reach.join(plays.select("user_id").distinct(), "user_id", "left_semi")
     in_order = Window.partitionBy("user_id").orderBy("first", "is_new")
     busy_until = F.max(F.unix_micros("last")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -78,9 +92,9 @@ def _merge_spans(plays: DataFrame, stored: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _with_track_counts(sessions: DataFrame, slot_tracks: DataFrame, gap: int) -> DataFrame:
+def _with_track_counts(sessions: DataFrame, slot_tracks: VersionedTable, gap: int) -> DataFrame:
     first_slot, last_slot = _slot("session_start", gap), _slot("session_end", gap)
-    recent = slot_tracks.where(F.col("slot") >= sessions.agg(F.min(first_slot)).first()[0])
+    recent = _from_slot(slot_tracks, sessions.agg(F.min(first_slot)).first()[0])
     covered = sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
     tracks = skew_join(covered, recent, ["user_id", "slot"])
     return tracks.groupBy(*sessions.columns).agg(F.count_distinct("track_id").alias("n_tracks"))
