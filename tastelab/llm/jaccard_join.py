@@ -87,7 +87,8 @@ def adaptive_prefixes(sets: DataFrame, min_percent: int, max_level: int) -> Data
     """Choose each distinct set's ``level`` and the length of its ``prefix``; drop the sets that cannot be linked.
 
     A prefix meets as many postings as its tokens have other holders. At level ``l`` a candidate takes ``l`` of
-    those matches, which bounds the pairs to verify. The level with the least estimated cost of both wins.
+    those matches, which bounds the pairs to verify. The level with the least estimated cost of both wins. Costs are
+    estimated for partners of the set's own size, as near duplicates mostly are.
     """
     others = sets.withColumn("others", F.expr("transform(filter(frequencies, n -> n > copies), n -> n - copies)"))
     shared = others.selectExpr(
@@ -98,10 +99,11 @@ def adaptive_prefixes(sets: DataFrame, min_percent: int, max_level: int) -> Data
         "slice(tokens, size(tokens) - size(others) + 1, size(others)) AS tokens",
         f"int(({min_percent} * size + 99) DIV 100) AS least_overlap",
     ).where("shared >= least_overlap")
-    matches = "aggregate(slice(others, 1, shared - least_overlap + l), 0L, (total, n) -> total + n)"
+    spare = F.greatest(F.col("shared") - _needed_overlap("size", "size", min_percent), F.lit(0)).cast("int")
+    matches = "aggregate(slice(others, 1, spare + l), 0L, (total, n) -> total + n)"
     cost = f"{matches} * (1 + {_VERIFY_COST}D * shared / l)"
     costs = f"transform(sequence(1, least({max_level}, least_overlap)), l -> named_struct('cost', {cost}, 'l', l))"
-    leveled = shared.withColumn("level", F.expr(f"array_min({costs}).l"))
+    leveled = shared.withColumn("spare", spare).withColumn("level", F.expr(f"array_min({costs}).l"))
     return leveled.selectExpr("node", "size", "shared", "tokens", "level", "shared - least_overlap + level AS prefix")
 
 
