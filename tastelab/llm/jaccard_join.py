@@ -53,13 +53,16 @@ def near_duplicate_groups(
     tuning = tuning or JoinTuning()
     sets = materialize(shingle_sets(documents, shingle_words, min_percent, tuning.chunk_shingles))
     linkable = sets.where("doc_id IS NOT NULL AND size(tokens) > 0")
-    by_digest = linkable.groupBy("digest")
-    equal_sets = materialize(by_digest.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    representatives = linkable.withColumnRenamed("doc_id", "node").join(equal_sets, ["digest", "node"])
+    first, count = F.min(F.struct("doc_id", "serial")).alias("first"), F.count("*").alias("copies")
+    equal_sets = linkable.groupBy(F.col("digest").alias("key")).agg(F.struct(first, count).alias("decision"))
+    classed = attach(linkable, F.col("digest"), equal_sets.where("decision.copies > 1"), "class")
+    representatives = classed.where("class IS NULL OR serial = class.first.serial").withColumns(
+        {"node": F.col("doc_id"), "copies": F.expr("ifnull(class.copies, 1)")}
+    )
     prefixed = materialize(adaptive_prefixes(representatives, min_percent, tuning.max_level))
 
-    copies = skew_join(sets.select("digest", "doc_id"), equal_sets, "digest").where("doc_id != node")
-    links = _connecting_links(prefixed, min_percent, tuning).union(copies.select("node", "doc_id"))
+    copies = classed.where("doc_id != class.first.doc_id").selectExpr("class.first.doc_id AS a", "doc_id AS b")
+    links = _connecting_links(prefixed, min_percent, tuning).union(copies)
     components = smallest_reachable(links).toDF("doc_id", "component")
     return skew_join(sets.select("doc_id", "size"), components, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

@@ -30,6 +30,8 @@ _MIN_BUCKETS = 256
 # An entry is the part of a fingerprint that its bucket does not imply, then one holder's number within the chunk.
 _HOLDER_BITS = 16
 _HOLDER_MASK = (1 << _HOLDER_BITS) - 1
+# A chunk is named by its task and, in this many bits, its number within the task.
+_CHUNK_BITS = 20
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary()})
@@ -39,15 +41,15 @@ _MESSAGE = pa.schema(
     {"bucket": pa.int64(), "chunk": pa.int64(), "entries": _LONGS, "counts": _INTS, "roster": _ROSTER}
 )
 _ANSWER = _MESSAGE.set(_MESSAGE.get_field_index("counts"), pa.field("counts", _LONGS))
-_SETS = pa.schema([*_DOCUMENT, ("tokens", _LONGS), ("frequencies", _LONGS)])
+_SETS = pa.schema([("serial", pa.int64()), *_DOCUMENT, ("tokens", _LONGS), ("frequencies", _LONGS)])
 
 
 def shingle_sets(documents: DataFrame, width: int, min_percent: int, chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
     """Describe each document's set of ``width``-word shingles; a shorter text is one shingle.
 
-    Returns ``doc_id``, the set's ``size`` and 128-bit ``digest``, and the shingles that other documents have too as
-    ``tokens``, rarest first, with their document ``frequencies``. Both lists are empty unless at least
-    ``min_percent`` of the set is shared. A token is a fingerprint of 56 bits, and of more in a large corpus.
+    Returns a unique ``serial``, ``doc_id``, the set's ``size`` and 128-bit ``digest``, and the shingles that other
+    documents have too as ``tokens``, rarest first, with their document ``frequencies``. Both lists are empty unless
+    at least ``min_percent`` of the set is shared. A token is a fingerprint of 56 bits, or more in a large corpus.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -72,7 +74,7 @@ class _Census:
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut a task's documents into chunks, and emit each chunk's messages."""
-        chunk, ids, sets, held = TaskContext.get().partitionId() << 32, [], [], 0
+        chunk, ids, sets, held = TaskContext.get().partitionId() << _CHUNK_BITS, [], [], 0
         for doc_id, tokens in self._token_sets(batches):
             ids.append(doc_id)
             sets.append(tokens)
@@ -112,7 +114,8 @@ class _Census:
         kept = kept[np.lexsort((tokens[kept], frequencies[kept], holders[kept]))]
         offsets = holders[kept].searchsorted(np.arange(len(ids) + 1))
         lists = [pa.ListArray.from_arrays(offsets, values[kept]) for values in (tokens, frequencies)]
-        return pa.table([ids, sizes, digests, *lists], schema=_SETS)
+        serials = answers["chunk"][0].as_py() << _HOLDER_BITS | np.arange(len(ids))
+        return pa.table([serials, ids, sizes, digests, *lists], schema=_SETS)
 
     def _token_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         spare_bits = 64 - self.bucket_bits - self._rest_bits
