@@ -21,8 +21,8 @@ _STARS = "node bigint, root bigint"
 def smallest_reachable(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """For each ``node`` of the links ``a``-``b``, the smallest id that it can reach, as ``component``.
 
-    Every task contracts its own links to stars. Nodes that turn up in several stars link their roots, and those
-    links are dealt into blocks of about ``block_links`` and contracted again. A link goes to the block of the end
+    The links, which are read twice, are dealt into blocks of about ``block_links`` and contracted to stars. Nodes
+    that turn up in several stars link their roots for the next round. There a link goes to the block of the end
     that draws the lower lot, so neighbouring links meet and long chains shrink by a constant factor per round.
     """
 
@@ -36,18 +36,18 @@ def smallest_reachable(links: DataFrame, block_links: int = BLOCK_LINKS) -> Data
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    parents = []
-    stars = links.selectExpr("bigint(a)", "bigint(b)").mapInArrow(contract, _STARS)
-    while True:
+    parents, count = [], links.count()
+    links = links.selectExpr("bigint(a)", "bigint(b)").mapInArrow(contract, _STARS).toDF("a", "b")
+    while count or not parents:
+        # At first the links go by their leaves, which spreads the star of a hub over all blocks.
+        lots = [F.xxhash64(F.lit(len(parents)), end) for end in "ab"]
+        lot = F.least(*lots) if parents else lots[0]
+        dealt = links.withColumn("block", F.pmod(lot, max(math.ceil(count / block_links), 1)))
+        stars = dealt.groupBy("block").applyInArrow(contract, _STARS)
         nodes = materialize(stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         parents.append(nodes.selectExpr("node", "roots[0] AS component"))
-        links = nodes.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
-        blocks = math.ceil(links.count() / block_links)
-        if not blocks:
-            break
-        lot = F.least(*(F.xxhash64(F.lit(len(parents)), end) for end in "ab"))
-        dealt = links.distinct().withColumn("block", F.pmod(lot, blocks))
-        stars = dealt.groupBy("block").applyInArrow(contract, _STARS)
+        links = nodes.selectExpr("explode(slice(roots, 2, size(roots))) AS a", "roots[0] AS b")
+        count, links = links.count(), links.distinct()
 
     labels = parents.pop()
     for layer in reversed(parents):

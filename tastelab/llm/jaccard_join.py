@@ -11,6 +11,7 @@ Three things keep large groups from being paired up, and none of them loses a co
 * Documents that are already connected are not compared. All others are, in tiles of bounded size.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -111,17 +112,23 @@ def adaptive_prefixes(sets: DataFrame, min_percent: int, max_level: int) -> Data
 
 
 def _connecting_links(sets: DataFrame, min_percent: int, tuning: JoinTuning) -> DataFrame:
-    """Verified links ``a``-``b``, enough of them to connect all that the full list of links would."""
+    """Verified links ``a``-``b``, enough of them to connect all that the full list of links would.
+
+    Crowded tokens get rounds against their centres while that halves the pairs that are left, and while those pairs
+    outweigh a round; each further round has to promise more. Then all remaining pairs are tried.
+    """
     postings = _postings(sets, min_percent)
     links, work_before = sets.limit(0).selectExpr("node AS a", "node AS b"), math.inf
-    while True:
+    is_crowded = F.col("outsiders") > tuning.crowd
+    for rounds in itertools.count():
         unsettled = materialize(_unsettled(postings))
-        is_crowded = F.col("outsiders") > tuning.crowd
-        count, work = unsettled.agg(F.count("*"), F.sum(F.when(is_crowded, F.col("outsiders")))).first()
-        if not count < (work or 0) < work_before / 2:
-            return links.union(_verified(_candidates(_tiled_matches(unsettled, tuning.tile), min_percent), sets))
-        found = _verified(_candidates(_central_matches(unsettled.where(is_crowded)), min_percent), sets)
-        links, work_before = links.union(materialize(found)), work
+        pairs = F.sum(F.when(is_crowded & F.col("early"), F.col("outsiders")))
+        count, work = unsettled.agg(F.count("*"), pairs).first()
+        is_last = not count * tuning.crowd**rounds < (work or 0) < work_before / 2
+        matches = _tiled_matches(unsettled, tuning.tile) if is_last else _central_matches(unsettled.where(is_crowded))
+        links, work_before = links.union(materialize(_verified(_candidates(matches, min_percent), sets))), work
+        if is_last:
+            return links
         known = skew_join(unsettled.drop("component"), smallest_reachable(links), "node", "left")
         postings = known.withColumn("component", F.coalesce("component", "node")).select(postings.columns)
 
