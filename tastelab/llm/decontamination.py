@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastelab.llm.tables import attach, look_up, materialize, unused_name
+from tastelab.llm.tables import attach, look_up, materialize, unused_name, use_small_batches
 from tastelab.llm.words import BETWEEN_SYMBOLS, Words, slices
 from tastelab.operators.joins import skew_join
 from tastelab.session import ship_with_tasks
@@ -61,6 +61,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     if its id is null or repeated. An item without an id marks words but is not listed. Other columns are ignored,
     and an empty benchmark leaves all documents clean.
     """
+    use_small_batches(documents.sparkSession)
     matching = matching or Matching()
     items = benchmark.select("item_id", F.col("text").cast("binary"))
     passage_schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, words binary, shingles array<bigint>"

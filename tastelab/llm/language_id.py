@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.llm.tables import materialize, with_fields
+from tastelab.llm.tables import materialize, use_small_batches, with_fields
 from tastelab.operators.ranking import top_k_per_group
 from tastelab.session import ship_with_tasks, spread
 
@@ -90,6 +90,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
     The examples are chosen by a hash of the text and used whole. Rows without a language or a letter are passed
     over, so an empty table gives a model that knows no language. More than ``MAX_LANGUAGES`` are an error.
     """
+    use_small_batches(labelled.sparkSession)
     usable = labelled.select("lang", _valid_text().alias("text"), F.xxhash64("text").alias("lot"))
     usable = usable.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     drawn = top_k_per_group(usable.select("lang", "lot").distinct(), ["lang"], ["lot"], examples_per_language)
@@ -119,6 +120,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
     that sorts first wins. A text that is null or has no letter, or any text if the model knows no language, is
     ``und`` with score 0 and ambiguous. Every row and every other column is kept; columns of these names are replaced.
     """
+    use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(_PREDICTION)

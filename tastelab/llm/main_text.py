@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.llm.page_blocks import Block, TagPath, text_blocks
+from tastelab.llm.tables import use_small_batches
 from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,6 +40,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     paths that tie stay or go together. Null html and pages without an article give an empty text, and broken markup
     is read as a browser would, roughly. Every row and other column is kept; columns of the two names are replaced.
     """
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tastelab.llm.tables import use_small_batches
 from tastelab.llm.words import BETWEEN_SPACES, Words, slices
 from tastelab.session import ship_with_tasks, task_count
 
@@ -51,6 +52,7 @@ def shingle_sets(documents: DataFrame, width: int, min_percent: int, chunk_shing
     documents have too as ``tokens``, rarest first, with their document ``frequencies``. Both lists are empty unless
     at least ``min_percent`` of the set is shared. A token is a fingerprint of 56 bits, or more in a large corpus.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(text_bytes / _BUCKET_TEXT_BYTES, 2 * task_count(texts.sparkSession), _MIN_BUCKETS)

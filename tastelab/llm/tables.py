@@ -9,6 +9,7 @@ from tastelab.sources.storage import scratch_table
 # Decisions of a few dozen bytes each are broadcast up to this many rows.
 BROADCAST_DECISIONS = 1_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -17,6 +18,12 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send rows to Python 4 MB at a time, which keeps workers small on text."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and let Spark release the shuffles that led to them."""
     settings = rows.sparkSession.conf

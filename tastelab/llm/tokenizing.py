@@ -16,6 +16,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tastelab.llm.tables import use_small_batches
 from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -48,6 +49,7 @@ class Vocabulary:
 
     def count_tokens(self, spark: SparkSession, text: Column | str) -> Column:
         """The number of tokens in the whole text; 0 for null. Special tokens' spellings count as ordinary text."""
+        use_small_batches(spark)
         content, make_counter = spark.sparkContext.broadcast(self.content), _COUNTERS[Path(self.file_name).suffix]
 
         @F.arrow_udf("bigint")

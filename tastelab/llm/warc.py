@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastelab.llm.tables import attach, materialize
+from tastelab.llm.tables import attach, materialize, use_small_batches
 from tastelab.operators.joins import skew_join
 from tastelab.session import ship_with_tasks, task_count
 
@@ -74,6 +74,7 @@ def write_archives(
     The list of files is also stored as ``manifest.parquet``, which must not exist yet. It names the files of
     successful tasks only; those that a lost executor left behind are not part of the archive.
     """
+    use_small_batches(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     records = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
     content = F.unhex(F.sha2("payload", 256))
