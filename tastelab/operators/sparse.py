@@ -1,8 +1,5 @@
 """The little sparse-matrix arithmetic that tasks need."""
 
-from functools import cached_property
-from typing import Self
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +8,6 @@ from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ENTRIES_PER_SLAB = 2_048
 # Sorting an entry takes about as long as scanning this many columns of a dense row.
 _SORTING_COST = 16
 
@@ -30,21 +26,6 @@ class SparseRows:
         self.rows, self.columns, self.values, self.shape = rows[order], columns[order], values[order], shape
         self._starts = self.rows.searchsorted(np.arange(shape[0] + 1))
 
-    @cached_property
-    def transposed(self) -> Self:
-        """The same matrix, column by column."""
-        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
-
-    @cached_property
-    def sums(self) -> np.ndarray:
-        """The sum of each row."""
-        return np.bincount(self.rows, self.values, self.shape[0])
-
-    @cached_property
-    def lengths(self) -> np.ndarray:
-        """The Euclidean length of each row."""
-        return np.sqrt(np.bincount(self.rows, self.values**2, self.shape[0]))
-
     def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The columns and values of one row."""
         entries = slice(self._starts[number], self._starts[number + 1])
@@ -66,18 +47,9 @@ class SparseRows:
         filled = np.flatnonzero(counts > 0)
         return filled, np.bincount(columns, values)[filled], counts[filled]
 
-    def add_product(self, dense: np.ndarray, total: np.ndarray) -> None:
-        """Add the product of this matrix and a dense one to ``total``."""
-        for numbers, columns, values in self._slabs:
-            total[numbers] += (values @ dense.take(columns, axis=0))[:, 0]
-
-    @cached_property
-    def _slabs(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows with equally many entries, stacked into rectangles that fit the processor's cache."""
-        sizes, slabs = np.diff(self._starts), []
-        for size in np.unique(sizes[sizes > 0]):
-            alike, step = np.flatnonzero(sizes == size), max(1, _ENTRIES_PER_SLAB // size)
-            for numbers in np.split(alike, range(step, len(alike), step)):
-                entries = self._starts[numbers, None] + np.arange(size)
-                slabs.append((numbers, self.columns[entries], self.values[entries][:, None]))
-        return slabs
+    def dot(self, numbers: np.ndarray, dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The products of several non-empty rows with a dense vector, and how many entries added to each."""
+        sizes = self._starts[numbers + 1] - self._starts[numbers]
+        columns, values = self.scaled_rows(numbers, np.ones(len(numbers)))
+        products, starts = values * dense[columns], sizes.cumsum() - sizes
+        return np.add.reduceat(products, starts), np.add.reduceat(products != 0, starts)
