@@ -20,9 +20,9 @@ TEST_SHARE = 0.2
 ARTIST_FEATURES = ("followers", "popularity_artist")
 ITEM_NUMBERS = (*AUDIO_MEASURES, "popularity", *ARTIST_FEATURES)
 
-# A fully grown tree has a leaf for every few rows. A fixed depth keeps the model's size apart from the data's.
-ITEM_FOREST = Forest(trees=300, depth=8)
-METADATA_FOREST = Forest(trees=100, depth=8)
+# Both forests are grown as deep as Spark allows. They are fitted to a bounded sample, and score every track.
+ITEM_FOREST = Forest(trees=300, depth=30, max_rows=5_000)
+METADATA_FOREST = Forest(trees=100, depth=30, max_rows=100_000)
 
 
 class TrainedModel(NamedTuple):
