@@ -52,12 +52,17 @@ def class_sizes_by_threshold(labeled: DataFrame, highest: int) -> DataFrame:
     )
 
 
-def add_plays_to_labels(labels: DataFrame, new_plays: DataFrame, threshold: int = PLAYCOUNT_THRESHOLD) -> DataFrame:
-    """Old and new count and label of each labelled track that has new plays."""
-    before = labels.selectExpr("track_id", "playcount AS playcount_before", "preferred AS preferred_before")
-    return (
-        before.join(track_playcounts(new_plays), "track_id")
-        .withColumn("playcount", F.col("playcount_before") + F.col("playcount"))
-        .withColumn("preferred", reaches(F.col("playcount"), threshold))
-        .select("track_id", "playcount_before", "playcount", "preferred_before", "preferred")
+def add_plays_to_labels(
+    labels: DataFrame, plays: DataFrame, how: str = "inner", threshold: int = PLAYCOUNT_THRESHOLD
+) -> DataFrame:
+    """Each labelled track's count and label before and after those of the ``plays`` that are ``is_new``.
+
+    The other plays are added on both sides. With ``how`` as 'left', tracks without any of the plays are listed too.
+    """
+    added = plays.groupBy("track_id").agg(F.expr("count_if(NOT is_new) AS logged"), F.count("*").alias("added"))
+    counted = labels.join(added, "track_id", how).selectExpr(
+        "track_id", "playcount + ifnull(logged, 0) AS playcount_before", "playcount + ifnull(added, 0) AS playcount"
+    )
+    return counted.withColumns(
+        {f"preferred{when}": reaches(F.col(f"playcount{when}"), threshold) for when in ("_before", "")}
     )

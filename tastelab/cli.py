@@ -55,11 +55,14 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            option = "--" + parameter.name.replace("_", "-")
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif isinstance(parameter.default, bool):
+                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
             else:
                 command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
+                    option,
                     type=str if parameter.default is None else type(parameter.default),
                     default=parameter.default,
                     help="default: %(default)r",

@@ -9,6 +9,7 @@ MICROS_PER_SECOND = 1_000_000
 
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_EXACT_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
 _MINUTE_WITHOUT_SECONDS = r"\A(.{10}[T ]\d\d:\d\d)(?!:)"
 _PARTIAL_DATE = r"\A(?!0000)\d{4}(-\d\d){0,2}\z"
 
@@ -24,6 +25,17 @@ def parse_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def parse_exact_instant(text: Column) -> Column:
+    """``parse_instant`` for complete times only: with seconds, up to six decimals, and ``Z``, ``+HH:mm`` or no zone."""
+    return F.when(text.rlike(_EXACT_INSTANT), parse_instant(text))
+
+
+def require_instant(text: Column) -> Column:
+    """``parse_instant``, but an unreadable time stops the job. A missing one is still null."""
+    complaint = F.raise_error(F.format_string("Unreadable time '%s'.", text))
+    return F.when(text.isNotNull(), F.coalesce(parse_instant(text), complaint))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

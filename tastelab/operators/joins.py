@@ -16,7 +16,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Spark's own size check.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if any(left.schema[name].dataType != right.schema[name].dataType for name in key):
+    if left.select(key).dtypes != right.select(key).dtypes:
         raise TypeError(f"The join key {key} must have the same type on both sides, or its hashes would differ.")
     key_hash = F.hash(*key)
     left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)

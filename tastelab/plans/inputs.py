@@ -1,7 +1,7 @@
 """The cleaned tables that many jobs start from.
 
-Where ``preprocess_catalog`` has stored ``plays`` and ``items`` in the folder, those are read, which saves each
-job a shuffle of the whole log. Otherwise they are derived from the raw tables.
+They are derived from the raw tables, so they are never stale. A processed folder, which has no ``tracks``, can
+stand in for the raw one: its ``items`` and ``listens`` are read instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,6 @@ from tastelab.sources.tables import has_table, read_table, read_tables
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play log without repeated rows."""
-    if has_table(spark, data_dir, "plays"):
-        return read_table(spark, data_dir, "plays")
     return distinct_plays(read_table(spark, data_dir, "listens"))
 
 
@@ -28,14 +26,14 @@ def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track."""
-    if has_table(spark, data_dir, "items"):
+    if _is_processed(spark, data_dir):
         return read_table(spark, data_dir, "items").select(*TRACK)
     return first_collected(read_table(spark, data_dir, "tracks"), "track_id")
 
 
 def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track, with its primary artist."""
-    if has_table(spark, data_dir, "items"):
+    if _is_processed(spark, data_dir):
         return read_table(spark, data_dir, "items")
     return build_items(*read_tables(spark, data_dir, "tracks", "artists"))
 
@@ -54,3 +52,7 @@ def read_labeled_items_with_audio(spark: SparkSession, data_dir: str) -> DataFra
 def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and track, with the replay label and its features."""
     return build_interactions(*read_tables(spark, data_dir, "listens", "tracks", "artists"))
+
+
+def _is_processed(spark: SparkSession, data_dir: str) -> bool:
+    return not has_table(spark, data_dir, "tracks") and has_table(spark, data_dir, "items")

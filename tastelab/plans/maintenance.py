@@ -10,11 +10,12 @@ from tastelab.catalog import audits
 from tastelab.catalog.items import first_collected, track_ids
 from tastelab.catalog.labels import add_plays_to_labels, label_items
 from tastelab.catalog.updates import track_updates, without_empty_text
+from tastelab.ingest import play_logs
 from tastelab.ingest.records import reported_plays
 from tastelab.listening.plays import comparable_plays, distinct_plays, unseen_plays
-from tastelab.session import run_together
+from tastelab.schemas import PLAY
 from tastelab.sources.storage import checkpoint, output_folder
-from tastelab.sources.tables import read_table, read_tables
+from tastelab.sources.tables import has_table, read_table, read_tables, write_table
 from tastelab.sources.versioned import VersionedTable
 
 
@@ -30,7 +31,7 @@ def upsert_track_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def merge_new_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly collected plays to the stored history exactly once; ``is_new`` marks those from polls."""
-    return _merged_history(spark, data_dir, output_folder(spark, out_dir, "history")).read()
+    return _merged_history(spark, data_dir, output_folder(spark, out_dir, "history")).read().drop("was_stored")
 
 
 def refresh_labels_incrementally(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,10 +44,34 @@ def refresh_labels_incrementally(spark: SparkSession, data_dir: str, out_dir: st
     out_dir = output_folder(spark, out_dir, "history")
     history = _merged_history(spark, data_dir, out_dir)
     labels = VersionedTable(spark, f"{out_dir}/history_labels", key=("track_id",))
-    labels.initialize(label_items(catalog, history.read().where("NOT is_new")))
-    changes = checkpoint(add_plays_to_labels(labels.read(), history.written_after(labels.version())))
+    labels.initialize(label_items(catalog, history.written_after(-1, up_to=0)))
+    uncounted = history.written_after(labels.version()).where("NOT was_stored")
+    unlabelled = catalog.join(labels.read(), "track_id", "left_anti").selectExpr("track_id", "0L AS playcount")
+    changes = add_plays_to_labels(labels.read(), uncounted)
+    changes = checkpoint(changes.union(add_plays_to_labels(unlabelled, history.read(), "left")))
     labels.commit(changes.select("track_id", "playcount", "preferred"), version=history.version())
-    return changes
+    return changes.where("playcount > playcount_before")
+
+
+def import_play_logs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_on_error: bool = False
+) -> DataFrame:
+    """Load outside CSV play logs as ``listens``, and report each file as loaded, refused for a bad time, or malformed.
+
+    ``data_dir`` holds the table ``csv_files``, or is itself a CSV file or a folder of them. With ``stop_on_error``,
+    an unreadable time stops the job before anything is written.
+    """
+    if has_table(spark, data_dir, "csv_files"):
+        files = read_table(spark, data_dir, "csv_files").where("export_name = 'play_log'")
+    else:
+        whole_files = spark.read.text(data_dir, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        files = whole_files.selectExpr("_metadata.file_path AS file_id", "value AS body")
+    records = checkpoint(play_logs.parse_logs(files))
+    verdicts = checkpoint(play_logs.judge_logs(files, records))
+    if stop_on_error and (bad := verdicts.where("status = 'refused'").orderBy("file_id").first()):
+        raise ValueError(f"File {bad.file_id}, record {bad.first_bad_row}: unreadable time {bad.first_bad_value!r}.")
+    write_table(play_logs.accepted_listens(records, verdicts), output_folder(spark, out_dir, "imported"), "listens")
+    return verdicts
 
 
 def missing_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +90,22 @@ def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_history(spark: SparkSession, data_dir: str, out_dir: str) -> VersionedTable:
+    """Insert the logged and polled plays that the history lacks.
+
+    A polled play that has since reached the log is no longer new. It is written again, marked ``was_stored``.
+    """
     listens, recent_pages = read_tables(spark, data_dir, "listens", "recent_pages")
-    history = VersionedTable(spark, f"{out_dir}/history")
-    incoming, _ = run_together(
-        spark,
-        lambda: checkpoint(comparable_plays(reported_plays(recent_pages))),
-        lambda: history.initialize(comparable_plays(listens).withColumn("is_new", F.lit(False))),
-    )
-    history.commit(unseen_plays(incoming, history.read()).withColumn("is_new", F.lit(True)))
+    history = VersionedTable(spark, f"{out_dir}/history", key=tuple(PLAY))
+    logged, polled = comparable_plays(listens), checkpoint(comparable_plays(reported_plays(recent_pages)))
+    is_first_run = history.version() < 0
+    history.initialize(logged.selectExpr("*", "false AS is_new", "false AS was_stored"))
+    stored = history.read()
+    changes = unseen_plays(polled, stored).selectExpr("*", "true AS is_new", "false AS was_stored")
+    if not is_first_run:
+        newly_logged = checkpoint(logged.subtract(stored.where("NOT is_new").select(*PLAY)))
+        confirmed = newly_logged.intersect(stored.where("is_new").select(*PLAY))
+        marked = changes.union(newly_logged.selectExpr("*", "false", "false"))
+        marked = marked.union(confirmed.selectExpr("*", "false", "true"))
+        changes = marked.groupBy(*PLAY).agg(F.min("is_new").alias("is_new"), F.max("was_stored").alias("was_stored"))
+    history.commit(changes)
     return history

@@ -55,7 +55,7 @@ TABLES = {
     "listens": PLAY,
     "items": ITEM,
     "items_labeled": ITEM | {"playcount": "bigint", "preferred": "int"},
-    "plays": PLAY,
+    "listens_temporal": PLAY | {"hour": "int", "dow": "int"},
     "playlist_tracks": {
         "id": "string",
         "name": "string",
@@ -80,6 +80,7 @@ TABLES = {
     "detail_batches": _RESPONSE | {"entity": "string"},
     "playlist_pages": _RESPONSE | {"entity": "string", "playlist_id": "string", "page_no": "int"},
     "recent_pages": _RESPONSE,
+    "csv_files": {"file_id": "bigint", "export_name": "string", "body": "string"},
 }
 
 

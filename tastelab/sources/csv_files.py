@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.functions.text import empty_as_null, quoted
-from tastelab.functions.times import parse_instant
+from tastelab.functions.times import parse_instant, require_instant
+from tastelab.operators.joins import skew_join
+from tastelab.operators.running import number_rows
+from tastelab.sources.storage import scratch_table
 
 # A file with quoted line breaks is read by one task, so many small files keep the next scan parallel.
 ROWS_PER_FILE = 250_000
@@ -18,7 +21,6 @@ ROWS_PER_FILE = 250_000
 _ROWS_PER_TASK = 2**33
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",
@@ -37,25 +39,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(spelled).write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str], strict_times: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV file or folder into a declared schema, matching columns by their header names.
 
-    Only an empty field is null, so 'None' and '007' stay text. An unreadable number or time becomes null.
-    If the schema has a ``line_no`` and the files do not, it is filled with numbers that rise in file order.
+    Only an empty field is null, so 'None' and '007' stay text. An unreadable number becomes null, and so does an
+    unreadable time unless ``strict_times`` makes it an error. If the schema has a ``line_no`` and the files do not,
+    it is filled with unique numbers that rise by path and then in file order. Without ``multi_line``, no field may
+    hold a line break, and in return a large file is read by many tasks.
     """
-    text = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     absent = [name for name in schema if name not in text.columns]
     if set(absent) - {"line_no"}:
         raise ValueError(f"{path} lacks the columns {absent}.")
-    typed = {name: _convert(F.col(name), kind) for name, kind in schema.items() if name not in absent}
+    typed = {name: _convert(F.col(name), schema[name], strict_times) for name in schema if name not in absent}
     if absent:
         text = _with_line_numbers(text)
     return text.withColumns(typed).select(*schema)
 
 
-def infer_csv(spark: SparkSession, path: str) -> DataFrame:
+def infer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder whose columns are not known, inferring their types in an extra pass."""
-    return spark.read.options(**_READ_OPTIONS, inferSchema=True).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=multi_line, inferSchema=True).csv(path)
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -74,9 +80,9 @@ def _fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first())
 
 
-def _convert(text: Column, kind: str) -> Column:
+def _convert(text: Column, kind: str, strict_times: bool) -> Column:
     if kind == "timestamp":
-        return parse_instant(text)
+        return require_instant(text) if strict_times else parse_instant(text)
     if kind in ("int", "bigint"):
         # Tools without nullable integers write 12 as 12.0.
         text = F.regexp_replace(text, r"\.0*\z", "")
@@ -84,11 +90,10 @@ def _convert(text: Column, kind: str) -> Column:
 
 
 def _with_line_numbers(text: DataFrame) -> DataFrame:
-    """Put the file's place by name in the high bits of ``line_no``, and the row's place in its task in the low."""
-    names = "/".join(sorted({path.rpartition("/")[2] for path in text.inputFiles()}))
-    one_row_per_file = text.sparkSession.range(1).select(F.posexplode(F.split(F.lit(names), "/")))
-    return (
-        text.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.monotonically_increasing_id()})
-        .join(F.broadcast(one_row_per_file.toDF("_file_no", "_file")), "_file", "left")
-        .withColumn("line_no", F.expr(f"_file_no * {_ROWS_PER_TASK} + _row % {_ROWS_PER_TASK}"))
-    )
+    """Put the place of the file's split in the high bits of ``line_no``, and the row's place in its task in the low."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    # As a stored table the splits have a known size, so Spark broadcasts them only while they are few.
+    splits = scratch_table(number_rows(text.select(split.alias("_split")).distinct(), [], ["_split"], "_split_no"))
+    placed = text.withColumns({"_split": split, "_row": F.monotonically_increasing_id()})
+    rows = skew_join(placed, splits, "_split", "left")
+    return rows.withColumn("line_no", F.expr(f"(_split_no - 1) * {_ROWS_PER_TASK} + _row % {_ROWS_PER_TASK}"))

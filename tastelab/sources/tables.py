@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastelab.schemas import TABLES, ddl
-from tastelab.sources.csv_files import infer_csv, read_csv
+from tastelab.sources.csv_files import infer_csv, read_csv, write_csv
 from tastelab.sources.storage import exists
 
 FORMATS = ("parquet", "csv", "json")
@@ -15,24 +15,26 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the folder keeps the table; an error if it has none."""
-    for kind in FORMATS:
-        if exists(spark, path := f"{folder}/{name}.{kind}"):
-            return path
-    raise FileNotFoundError(f"Input table '{name}' is missing: {folder} has no {name}.parquet, .csv or .json.")
+    """Where the folder keeps the table; an error if it has none, or several of which one may be stale."""
+    found = [path for kind in FORMATS if exists(spark, path := f"{folder}/{name}.{kind}")]
+    if not found:
+        raise FileNotFoundError(f"Input table '{name}' is missing: {folder} has no {name}.parquet, .csv or .json.")
+    if len(found) > 1:
+        raise ValueError(f"Input table '{name}' is ambiguous: {' and '.join(found)} both exist.")
+    return found[0]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, **csv_options: bool) -> DataFrame:
+    """Read one of the known tables with its declared schema. The options are those of ``read_csv``."""
     path = table_path(spark, folder, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES[name])
+        return read_csv(spark, path, TABLES[name], **csv_options)
     return spark.read.load(path, format=path.rpartition(".")[2], schema=ddl(TABLES[name]), timeZone="UTC")
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str, *names: str, **csv_options: bool) -> list[DataFrame]:
     """Read several known tables, failing before any work is done if one is missing."""
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, folder, name, **csv_options) for name in names]
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -55,8 +57,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.load(f"{folder}/{{{name}.{kind}}}")
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a Parquet table, replacing the earlier one, and return it as stored."""
-    path = f"{folder}/{name}.parquet"
+def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Write a Parquet or CSV table, replacing the earlier one, and return it as stored."""
+    path = f"{folder}/{name}.{file_format}"
+    if file_format == "csv":
+        write_csv(rows, path)
+        return read_csv(rows.sparkSession, path, dict(rows.dtypes))
+    if file_format != "parquet":
+        raise ValueError(f"Tables are written as parquet or csv, not as {file_format}.")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

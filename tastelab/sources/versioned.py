@@ -6,6 +6,7 @@ they never see a commit that stopped midway.
 """
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Container
@@ -102,9 +103,9 @@ class VersionedTable:
             touched = {row[0] for row in keys.selectExpr(self.partition).distinct().collect()}
         return self.read(partitions=touched).join(keys, list(self.key), "left_semi")
 
-    def written_after(self, version: int) -> DataFrame:
+    def written_after(self, version: int, up_to: float = math.inf) -> DataFrame:
         """The rows stored by later commits than ``version``, for bringing a derived table up to date."""
-        later = [commit for commit in self._log() if commit.version > version and not commit.is_snapshot]
+        later = [commit for commit in self._log() if version < commit.version <= up_to and not commit.is_snapshot]
         folders = [folder for commit in later for folder in self._folders_of(commit.name)]
         return self._scan(self._manifest(), folders).where("NOT _removed").drop("_removed", "_version")
 

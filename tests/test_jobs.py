@@ -88,11 +88,11 @@ def test_features_are_built_from_csv_exports_and_replaced_on_a_rerun(spark, tiny
     raw, processed = str(tmp_path / "raw"), str(tmp_path / "processed")
     collection.raw_csv_round_trip(spark, tiny_tables, raw)
     stages.preprocess_catalog(spark, raw, processed)
-    stages.build_preference_labels(spark, processed, processed, playcount_threshold=10**9)
-    assert read_dataset(spark, f"{processed}/taste_profile.parquet").isEmpty()
-    stages.build_preference_labels(spark, processed, processed)
-    for name in ("taste_profile", "listens_temporal"):
-        assert_matches_sql(read_dataset(spark, f"{processed}/{name}.parquet"), name, tiny_tables)
+    stages.build_features(spark, processed, processed, playcount_threshold=10**9)
+    assert read_dataset(spark, f"{processed}/user_profile.parquet").isEmpty()
+    stages.build_features(spark, processed, processed)
+    for table, name in {"user_profile": "taste_profile", "listens_temporal": "listens_temporal"}.items():
+        assert_matches_sql(read_dataset(spark, f"{processed}/{table}.parquet"), name, tiny_tables)
 
 
 def test_later_jobs_run_on_the_processed_folder_alone(spark, awkward_tables, tmp_path):
