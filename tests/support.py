@@ -1,10 +1,9 @@
 """Building small input tables and comparing results."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -84,9 +83,7 @@ def read_text(folder: Path) -> str:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; the final, adaptive one if the result has been fetched."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

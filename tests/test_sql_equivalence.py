@@ -7,15 +7,38 @@ import pytest
 from tastelab.cli import jobs
 from tastelab.plans.sql import stated_queries
 from tastelab.session import run_together
+from tastelab.sources.storage import checkpoint
 from tests.support import assert_matches_sql, plan_of
 
+UNFIT = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
+
+@pytest.fixture
+def earlier_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is checkpointed or written during the test, which a result's own plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    store, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: store(noted(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    return plans
+
+
+def test_a_cross_join_behind_a_checkpoint_is_noticed(spark, earlier_plans):
+    assert not UNFIT.search(plan_of(checkpoint(spark.range(2).crossJoin(spark.range(2)))))
+    assert UNFIT.search(earlier_plans[0])
+
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, sample_tables, awkward_tables, name):
+def test_query_matches_its_sql(spark, sample_tables, awkward_tables, earlier_plans, name):
     def check(folder):
         result = jobs()[name](spark, folder)
         assert_matches_sql(result, name, folder)
         return result
 
     result, _ = run_together(spark, lambda: check(sample_tables), lambda: check(awkward_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not [plan for plan in (*earlier_plans, plan_of(result)) if UNFIT.search(plan)]
