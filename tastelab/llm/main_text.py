@@ -29,6 +29,7 @@ _LEAK = 0.3
 _MARKUP_BONUS = 6.0
 # A path whose text is mostly links is navigation, wherever it lies.
 _MAX_LINK_SHARE = 0.7
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PUNCTUATION = regex.compile(r"[.,;:!?。，、；：！？،؛؟।]")
 
 
@@ -67,7 +68,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _is_navigation(path: TagPath, nodes: list[Block]) -> bool:
-    is_heading = path.tag in ("h1", "h2", "h3", "h4", "h5", "h6") and path.content_marks > 0
+    is_heading = path.tag in _HEADINGS and path.content_marks > 0
     linked, length = sum(node.linked for node in nodes), sum(len(node.text) for node in nodes)
     return linked > _MAX_LINK_SHARE * length and not is_heading
 
@@ -84,13 +85,18 @@ def _fused_ratios(nodes: list[Block]) -> float:
 
 
 def _smooth(fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the highest score that reaches it, weakened by every container border on the way."""
+    """Give each path the highest score that reaches it, weakened by every container border on the way.
+
+    A heading also speaks for the containers beside it, so for a heading the border of those does not count.
+    """
     reach = {}
     for path, score in fused.items():
         region = path.region
         while region and score > reach.get(region, -1):
             reach[region] = score
             region, score = region.parent and region.parent.region, score * _LEAK
+    best = max(fused.values(), default=0)
+    headings = {path: min(reach[path.region] / _LEAK, best) for path in fused if path.tag in _HEADINGS}
     for region in sorted(reach, key=lambda region: region.depth)[1:]:
         reach[region] = max(reach[region], reach[region.parent.region] * _LEAK)
-    return {path: reach[path.region] for path in fused}
+    return {path: max(reach[path.region], headings.get(path, 0)) for path in fused}

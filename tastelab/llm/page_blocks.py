@@ -153,7 +153,9 @@ class _BlockParser(HTMLParser):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
         names = tuple(word.lower() for word in _NAME_WORDS.findall(_DESCRIBING.sub("", labels)))
         is_page_header = (tag == "header" or "header" in names) and not outer.path.content_marks
-        is_named = tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(names)
+        # Within a listing, names such as "comment" only colour the code.
+        is_exempt = tag in ("html", "body", "main") or self._open_tags["pre"] or self._open_tags["code"]
+        is_named = not is_exempt and not _FURNITURE_WORDS.isdisjoint(names)
         is_furniture = tag in _FURNITURE_TAGS or is_page_header or is_named
         is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         is_unread = self._open[-1].is_unread or tag in _UNREAD_TAGS or is_hidden or (is_named and not is_block)
