@@ -85,11 +85,11 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
 
 
 def test_a_prefix_grows_only_while_its_next_token_is_cheap(spark):
-    frequencies = {1: [2] * 20, 2: [2] * 7 + [10**6] * 13, 3: [2] * 5 + [10**6] * 15}
+    frequencies = {1: [2] * 20, 2: [2] * 4 + [10**6] * 16, 3: [2] * 3 + [10**6] * 17}
     rows = [(node, 20, 1, list(range(20)), counts) for node, counts in frequencies.items()]
     sets = frame(spark, rows, "node int, size bigint, copies bigint, tokens array<bigint>, frequencies array<bigint>")
-    # With only rare tokens, level l costs (4 + l) (1 + 5 / l), which is least at 4.
-    assert rows_of(adaptive_prefixes(sets, 80, 6), "node", "level", "prefix") == [(1, 4, 8), (2, 3, 7), (3, 1, 5)]
+    # An equal partner may lack two tokens. With rare ones only, level l costs (2 + l) (1 + 5 / l): least at 3.
+    assert rows_of(adaptive_prefixes(sets, 80, 6), "node", "level", "prefix") == [(1, 3, 7), (2, 2, 6), (3, 1, 5)]
 
 
 def test_frequencies_are_counted_across_chunks(spark):
