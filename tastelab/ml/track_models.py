@@ -12,7 +12,7 @@ from tastelab.ml.splits import random_holdout, stratified_holdout
 from tastelab.operators.columns import ensure_columns
 from tastelab.operators.scaling import Scaling
 from tastelab.schemas import AUDIO_CATEGORIES, AUDIO_MEASURES, TRACK_METADATA
-from tastelab.session import run_together
+from tastelab.session import run_together, spread
 from tastelab.sources.storage import checkpoint
 
 LABEL = "preferred"
@@ -68,5 +68,5 @@ def _train(examples: DataFrame, preparation: Preparation, name: str, forest: For
     if training.isEmpty():
         raise ValueError("Cannot train: the catalogue needs two tracks or more.")
     model = fit_forest(training, preparation, LABEL, forest)
-    scored = checkpoint(predict(model, examples).select("track_id", LABEL, "split", "score", "prediction"))
+    scored = checkpoint(predict(model, spread(examples)).select("track_id", LABEL, "split", "score", "prediction"))
     return TrainedModel(model, scored, evaluate_models({name: scored.where("split = 'test'")}, LABEL))

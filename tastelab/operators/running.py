@@ -46,8 +46,3 @@ def running_total(
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's number within its group in ``order``, from 1."""
     return running_total(rows, group, order, F.lit(1), name)
-
-
-def id_codes(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """A stored table of the distinct values of ``key``, numbered in their own order in the column ``name``."""
-    return checkpoint(number_rows(rows.select(key).distinct(), [], [key], name))

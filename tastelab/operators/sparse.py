@@ -31,10 +31,14 @@ class SparseRows:
         entries = slice(self._starts[number], self._starts[number + 1])
         return self.columns[entries], self.values[entries]
 
+    def first_columns(self, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The first so many columns of several rows, one row after another."""
+        return self.columns[self._first_entries(numbers, sizes)]
+
     def scaled_rows(self, numbers: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns and values of several rows, one after another, each multiplied by its factor."""
         sizes = self._starts[numbers + 1] - self._starts[numbers]
-        entries = np.arange(sizes.sum()) + (self._starts[numbers + 1] - sizes.cumsum()).repeat(sizes)
+        entries = self._first_entries(numbers, sizes)
         return self.columns[entries], self.values[entries] * factors.repeat(sizes)
 
     def weighted_sum(self, numbers: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -53,3 +57,6 @@ class SparseRows:
         columns, values = self.scaled_rows(numbers, np.ones(len(numbers)))
         products, starts = values * dense[columns], sizes.cumsum() - sizes
         return np.add.reduceat(products, starts), np.add.reduceat(products != 0, starts)
+
+    def _first_entries(self, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.arange(sizes.sum()) + (self._starts[numbers] + sizes - sizes.cumsum()).repeat(sizes)
