@@ -197,7 +197,8 @@ def _degrees(
     members = nodes.join(dense, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     paired = members.selectExpr("component", "block", "node", "copies", "vector", "explode(sequence(0L, blocks - 1))")
     tiles = paired.withColumns({"down": F.least("block", "col"), "across": F.greatest("block", "col")})
+    count = partial(cosine_tiles.count_tile_links, threshold=threshold)
     counted = tiles.groupBy("component", "down", "across").applyInArrow(
-        lambda rows: cosine_tiles.count_tile_links(rows, threshold), "node bigint, copies bigint"
+        lambda rows: count(rows), "node bigint, copies bigint"
     )
     return listed.union(counted).groupBy("node").agg(F.sum("copies").alias("degree"))
