@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.llm.tables import materialize, use_small_batches, with_fields
+from tastelab.operators.joins import skew_join
 from tastelab.operators.ranking import top_k_per_group
 from tastelab.session import ship_with_tasks, spread
 
@@ -93,8 +94,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
     use_small_batches(labelled.sparkSession)
     usable = labelled.select("lang", _valid_text().alias("text"), F.xxhash64("text").alias("lot"))
     usable = usable.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    drawn = top_k_per_group(usable.select("lang", "lot").distinct(), ["lang"], ["lot"], examples_per_language)
-    last_lots = dict(drawn.groupBy("lang").agg(F.max("lot")).orderBy("lang").take(MAX_LANGUAGES + 1))
+    last_lots = dict(_last_lots(usable, examples_per_language).orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(last_lots) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     languages, codewords = tuple(last_lots), make_codewords(len(last_lots))
@@ -143,6 +143,14 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
+def _last_lots(usable: DataFrame, wanted: int) -> DataFrame:
+    """The highest of each language's ``wanted`` lowest lots. Only about twice that many lots reach the sort."""
+    lots = materialize(usable.select("lang", "lot").distinct())
+    counted = skew_join(lots, lots.groupBy("lang").count(), "lang")
+    low = counted.where(f"(lot / pow(2, 64) + 0.5) * count <= {2 * wanted + 100}")
+    return top_k_per_group(low, ["lang"], ["lot"], wanted).groupBy("lang").agg(F.max("lot"))
+
+
 def _ngram_counts(examples: DataFrame) -> DataFrame:
     """A row per language with its features and their counts."""
 
