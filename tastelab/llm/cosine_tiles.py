@@ -47,6 +47,17 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndar
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def unit_lists(vectors: pa.Array) -> pa.Array:
+    """``unit_vectors`` as a column, each with as many values as before."""
+    units, sizes = unit_vectors(vectors), pc.list_value_length(vectors).to_numpy()
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), units[np.arange(units.shape[1]) < sizes[:, None]])
+
+
+def row_cosines(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """The cosine of the two equally long vectors in each row."""
+    return pa.array(np.vecdot(unit_vectors(ours), unit_vectors(theirs)))
+
+
 def hyperplane_codes(vectors: pa.Array, orders: int, seed: tuple[int, ...]) -> pa.Array:
     """For each vector and order, a number whose bits tell on which side of that order's hyperplanes it lies."""
     units = unit_vectors(vectors)

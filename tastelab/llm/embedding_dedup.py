@@ -5,8 +5,8 @@ orders. In each round the neighbours of a vector are introduced to each other, a
 has met. A list that is saturated with links, pairs at or above the threshold, is doubled. Probes that are compared
 with all vectors audit the recall, and the search goes on with new orders until that is high enough.
 
-Equal vectors are searched once. A group too dense even for the longest list is counted exactly, in tiles that
-return a number per vector, so its pairs are never stored.
+Equal vectors are searched once. The links of a group too dense even for the longest list are counted exactly, and
+never stored.
 """
 
 import logging
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tastelab.llm import cosine_tiles
 from tastelab.llm.components import smallest_reachable
+from tastelab.llm.dense_groups import count_links
 from tastelab.llm.tables import materialize
 from tastelab.operators.joins import skew_join
 from tastelab.operators.ranking import keep_first, top_k_per_group
@@ -187,18 +188,8 @@ def _degrees(
     nodes: DataFrame, edges: DataFrame, components: DataFrame, overflowing: DataFrame, threshold: float, tile: int
 ) -> DataFrame:
     """Each linked node's ``degree``, copies included: from the edges, or by exact count where a list overflowed."""
-    marked = components.join(overflowing.select("node", "is_overflowing").distinct(), "node", "left")
-    groups = marked.groupBy("component").agg(F.count("*").alias("size"), F.max("is_overflowing").alias("is_dense"))
-    blocks = groups.where("is_dense").selectExpr("component", f"ceil(size / {tile}) AS blocks")
-    dense = materialize(skew_join(components, blocks, "component"))
-
+    overflowed = components.join(overflowing, "node", "left_semi").select("component").distinct()
+    dense = materialize(nodes.join(skew_join(components, overflowed, "component"), "node").drop("content", "space"))
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)").join(dense, "node", "left_anti")
-    listed = skew_join(ends, nodes.selectExpr("node AS near", "copies"), "near").select("node", "copies")
-    members = nodes.join(dense, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    paired = members.selectExpr("component", "block", "node", "copies", "vector", "explode(sequence(0L, blocks - 1))")
-    tiles = paired.withColumns({"down": F.least("block", "col"), "across": F.greatest("block", "col")})
-    count = partial(cosine_tiles.count_tile_links, threshold=threshold)
-    counted = tiles.groupBy("component", "down", "across").applyInArrow(
-        lambda rows: count(rows), "node bigint, copies bigint"
-    )
-    return listed.union(counted).groupBy("node").agg(F.sum("copies").alias("degree"))
+    listed = skew_join(ends, nodes.selectExpr("node AS near", "copies"), "near")
+    return listed.groupBy("node").agg(F.sum("copies").alias("degree")).union(count_links(dense, threshold, tile))
