@@ -6,16 +6,16 @@ the tree of paths, so that headings and lists follow the paragraphs beside them,
 A page is judged on its own, so the job needs no shuffle.
 """
 
-import math
 import statistics
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.llm.page_blocks import Block, TagPath, text_blocks
+from tastelab.llm.page_blocks import HEADINGS, Block, Element, TagPath, text_blocks
 from tastelab.llm.tables import use_small_batches
 from tastelab.session import ship_with_tasks
 
@@ -29,7 +29,6 @@ _LEAK = 0.3
 _MARKUP_BONUS = 6.0
 # A path whose text is mostly links is navigation, wherever it lies.
 _MAX_LINK_SHARE = 0.7
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PUNCTUATION = regex.compile(r"[.,;:!?。，、；：！？،؛؟।]")
 
 
@@ -56,7 +55,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, by_path = text_blocks(html), defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    headed = {path.region for path in by_path if path.tag == "h1"}
+    headed = {block.path.region for block in blocks if _is_headline(block)}
     fused = {
         path: _fused_ratios(nodes) * _MARKUP_BONUS ** (path.content_marks + (path.region in headed))
         for path, nodes in by_path.items()
@@ -64,11 +63,34 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     }
     smoothed = _smooth(fused)
     least = threshold * max(smoothed.values(), default=0)
-    return "\n".join(block.text for block in blocks if smoothed.get(block.path, -math.inf) >= least)
+    chosen = {path for path, score in smoothed.items() if score >= least}
+    return "\n".join(block.text for block in _content(blocks, chosen))
+
+
+def _content(blocks: list[Block], chosen: set[TagPath]) -> list[Block]:
+    """The blocks of the chosen paths, but for the heading of a box whose other blocks all go."""
+    kept = [block for block in blocks if block.path in chosen]
+    filled = _around(block for block in kept if block.path.tag not in HEADINGS or _is_headline(block))
+    emptied = _around(block for block in blocks if block.path not in chosen) - filled
+    return [block for block in kept if not filled or block.element.parent not in emptied]
+
+
+def _around(blocks: Iterable[Block]) -> set[Element]:
+    elements = set()
+    for block in blocks:
+        element = block.element
+        while element and element not in elements:
+            elements.add(element)
+            element = element.parent
+    return elements
+
+
+def _is_headline(block: Block) -> bool:
+    return block.path.tag in HEADINGS and block.element.has_headline
 
 
 def _is_navigation(path: TagPath, nodes: list[Block]) -> bool:
-    is_heading = path.tag in _HEADINGS and path.content_marks > 0
+    is_heading = path.tag in HEADINGS and path.content_marks > 0
     linked, length = sum(node.linked for node in nodes), sum(len(node.text) for node in nodes)
     return linked > _MAX_LINK_SHARE * length and not is_heading
 
@@ -76,11 +98,11 @@ def _is_navigation(path: TagPath, nodes: list[Block]) -> bool:
 def _fused_ratios(nodes: list[Block]) -> float:
     """The geometric mean of a path's text and punctuation per node, and per container that its nodes lie in.
 
-    An article's paragraphs share one container, whereas every comment or teaser has its own.
+    An article's paragraphs share one container, whereas every comment, teaser or list item has its own.
     """
     length = 1 + sum(max(len(node.text) - node.linked, 0) for node in nodes)
     punctuation = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
-    counts = len(nodes), len({node.container for node in nodes})
+    counts = len(nodes), len({node.element if node.path.tag == "li" else node.element.parent for node in nodes})
     return statistics.geometric_mean(total / count for total in (length, punctuation) for count in counts)
 
 
@@ -96,7 +118,7 @@ def _smooth(fused: dict[TagPath, float]) -> dict[TagPath, float]:
             reach[region] = score
             region, score = region.parent and region.parent.region, score * _LEAK
     best = max(fused.values(), default=0)
-    headings = {path: min(reach[path.region] / _LEAK, best) for path in fused if path.tag in _HEADINGS}
+    headings = {path: min(reach[path.region] / _LEAK, best) for path in fused if path.tag in HEADINGS}
     for region in sorted(reach, key=lambda region: region.depth)[1:]:
         reach[region] = max(reach[region], reach[region.parent.region] * _LEAK)
     return {path: max(reach[path.region], headings.get(path, 0)) for path in fused}
