@@ -5,6 +5,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from pathlib import Path
 from typing import Self
 
@@ -64,12 +65,15 @@ class Vocabulary:
 
 def _rank_counter(content: bytes) -> Callable[[str], int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    whole_text = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def count(text: str) -> int:
         if len(text) <= _LONG_TEXT:
-            return len(whole_text.encode_to_numpy(text, disallowed_special=()))
-        one_piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+            return len(encoding(SPLIT_PATTERN).encode_to_numpy(text, disallowed_special=()))
+        one_piece = encoding(r"[\s\S]+")
         return sum(len(one_piece.encode_ordinary(piece[0])) for piece in regex.finditer(SPLIT_PATTERN, text))
 
     return count
