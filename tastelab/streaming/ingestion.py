@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame
 
 from tastelab.functions.text import empty_as_null
 from tastelab.ingest.records import FETCH_ORDER, artist_records, latest_fetched, reported_plays
-from tastelab.listening.plays import distinct_plays
-from tastelab.schemas import ARTIST, ddl
-from tastelab.sources.versioned import VersionedTable
+from tastelab.schemas import ARTIST, PLAY, ddl
+from tastelab.sources.versioned import VersionedTable, key_bucket
+from tastelab.streaming.arrivals import first_arrivals
 from tastelab.streaming.runner import StreamRun
 
+_WEEK_PLAYED = "ifnull(unix_seconds(played_at) DIV (7 * 86400), 0)"
+
 
 def ingest_plays(recent_pages: DataFrame, run: StreamRun) -> DataFrame:
     """Store each play reported by the stream once, and return the play table."""
-    return run.append(distinct_plays(reported_plays(recent_pages)), "polled_plays")
+    plays = first_arrivals(reported_plays(recent_pages).select(*PLAY))
+    table = VersionedTable(
+        plays.sparkSession, f"{run.folder}/polled_plays", schema=plays.schema.toDDL(), partition=_WEEK_PLAYED
+    )
+    run.for_each_batch(plays, "polled_plays", table.commit)
+    return table.read()
 
 
 def upsert_artists(detail_batches: DataFrame, artists: DataFrame, run: StreamRun) -> DataFrame:
@@ -23,6 +30,7 @@ def upsert_artists(detail_batches: DataFrame, artists: DataFrame, run: StreamRun
         key=("artist_id",),
         recency=FETCH_ORDER,
         schema=f"{ddl(ARTIST)}, fetched_at timestamp, response_id bigint, position int",
+        partition=key_bucket(run.buckets, "artist_id"),
     )
     table.initialize(artists)
 

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tastelab.sources.storage import checkpoint
 
@@ -35,12 +34,6 @@ class StreamRun:
     poll_seconds: int = 0
     buckets: int = 16
 
-    def append(self, stream: DataFrame, table: str) -> DataFrame:
-        """Append the stream to a Parquet table, and return that table."""
-        path = f"{self.folder}/{table}.parquet"
-        self._run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), table)
-        return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
     def for_each_batch(self, stream: DataFrame, table: str, store: Callable[[DataFrame, int], None]) -> None:
         """Call ``store`` with every batch's new or changed rows and its version, from 1.
 
@@ -51,11 +44,9 @@ class StreamRun:
             # The checkpoint updates the stream's state once, however often ``store`` reads the batch, if at all.
             store(checkpoint(batch), batch_id + 1)
 
-        self._run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), table)
-
-    def _run(self, spark: SparkSession, writer: DataStreamWriter, table: str) -> None:
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        with _state_on_disk(spark):
+        with _state_on_disk(stream.sparkSession):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{table}_progress")
         try:
             query.awaitTermination()
