@@ -20,6 +20,9 @@ ROWS_PER_FILE = 250_000
 # Spark's row ids hold the row's place in its task in their lowest 33 bits.
 _ROWS_PER_TASK = 2**33
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -59,8 +62,12 @@ def read_csv(
     return text.withColumns(typed).select(*schema)
 
 
-def infer_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file or folder whose columns are not known, inferring their types in an extra pass."""
+def infer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder whose columns are not known, inferring their types in an extra pass.
+
+    A parallel scan first looks for a line that is not a whole record. If there is none, files are read by many tasks.
+    """
+    multi_line = not spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
     return spark.read.options(**_DIALECT, multiLine=multi_line, inferSchema=True).csv(path)
 
 

@@ -5,7 +5,7 @@ import pytest
 from tastelab.plans import maintenance, stages
 from tastelab.plans.sql import equivalent_sql
 from tastelab.schemas import ITEM
-from tastelab.sources.csv_files import read_csv
+from tastelab.sources.csv_files import infer_csv, read_csv
 from tastelab.sources.tables import read_table
 from tests.support import assert_rows, at, configured, put, read_text, rows_of, run_sql
 
@@ -22,6 +22,18 @@ def test_line_numbers_are_unique_across_folders_and_splits(spark, tmp_path):
     assert len(dict(rows)) == 800 and [n for _, n in rows] == sorted(n for _, n in rows)
 
 
+@pytest.mark.parametrize(
+    ("last_name", "is_split"), [('a ""b"", c' * 5_000, True), ("two\nlines", False)], ids=["quotes", "line break"]
+)
+def test_an_unknown_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, last_name, is_split):
+    plain = "".join(f"{n},x\n" for n in range(9_000))
+    (tmp_path / "names.csv").write_text(f'n,name\n{plain}9000,"{last_name}"\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        rows = infer_csv(spark, str(tmp_path))
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(rows) == [*((n, "x") for n in range(9_000)), (9_000, last_name.replace('""', '"'))]
+
+
 def test_strict_times_stop_at_an_unreadable_one_but_allow_a_missing_one(spark, tmp_path):
     (tmp_path / "good.csv").write_text(HEADER + "a,,t\na,2024-01-02 03:04:05,t\n")
     (tmp_path / "bad.csv").write_text(HEADER + "a,02/01/2024,t\n")
