@@ -8,11 +8,14 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone with daylight saving and an odd offset, so that reliance on UTC shows."""
+    """A local session in a time zone with daylight saving and an odd offset, so that reliance on UTC shows.
+
+    A task that fails gets a second attempt, as on a cluster.
+    """
     session = create_session(
         "tastelab-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.python.unix.domain.socket.enabled": "true",
