@@ -50,23 +50,32 @@ def fit_item_preparation(examples: DataFrame) -> Preparation:
     return Preparation(*fitted)
 
 
-def train_item_forest(labeled: DataFrame, forest: Forest = ITEM_FOREST) -> TrainedModel:
+def train_item_forest(labeled: DataFrame, forest: Forest = ITEM_FOREST, save_to: str | None = None) -> TrainedModel:
     """Train on audio, popularity and artist features, holding out a stratified fifth of the tracks."""
     examples = stratified_holdout(checkpoint(item_examples(labeled)), ["track_id"], LABEL, TEST_SHARE)
-    return _train(examples, fit_item_preparation(examples.where("split = 'train'")), "item_forest", forest)
+    return _train(examples, fit_item_preparation(examples.where("split = 'train'")), "item_forest", forest, save_to)
 
 
-def train_metadata_forest(labeled: DataFrame, forest: Forest = METADATA_FOREST) -> TrainedModel:
+def train_metadata_forest(
+    labeled: DataFrame, forest: Forest = METADATA_FOREST, save_to: str | None = None
+) -> TrainedModel:
     """Train on popularity, duration and the explicit flag alone, holding out a random fifth of the tracks."""
     examples = random_holdout(checkpoint(labeled.select("track_id", LABEL, *TRACK_METADATA)), ["track_id"], TEST_SHARE)
     scaling = Scaling.fit_zero_filled(examples.where("split = 'train'"), TRACK_METADATA)
-    return _train(examples, Preparation(scaling), "metadata_forest", forest)
+    return _train(examples, Preparation(scaling), "metadata_forest", forest, save_to)
 
 
-def _train(examples: DataFrame, preparation: Preparation, name: str, forest: Forest) -> TrainedModel:
+def _train(
+    examples: DataFrame, preparation: Preparation, name: str, forest: Forest, save_to: str | None
+) -> TrainedModel:
+    """Saving a deep forest takes as long as scoring with it, so the two run side by side."""
     training = examples.where("split = 'train'")
     if training.isEmpty():
         raise ValueError("Cannot train: the catalogue needs two tracks or more.")
     model = fit_forest(training, preparation, LABEL, forest)
-    scored = checkpoint(predict(model, spread(examples)).select("track_id", LABEL, "split", "score", "prediction"))
+    scored, _ = run_together(
+        examples.sparkSession,
+        lambda: checkpoint(predict(model, spread(examples)).select("track_id", LABEL, "split", "score", "prediction")),
+        lambda: save_to and model.write().overwrite().save(save_to),
+    )
     return TrainedModel(model, scored, evaluate_models({name: scored.where("split = 'test'")}, LABEL))
