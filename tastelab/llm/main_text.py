@@ -7,7 +7,7 @@ A page is judged on its own, so the job needs no shuffle.
 """
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -15,8 +15,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelab.llm.page_blocks import HEADINGS, Block, Element, TagPath, text_blocks
+from tastelab.llm.page_blocks import Element
+from tastelab.llm.page_markup import HEADINGS, TEXT_TAGS
 from tastelab.llm.tables import use_small_batches
+from tastelab.llm.tag_paths import Node, TagPath, text_nodes
 from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,6 +29,8 @@ THRESHOLD = 0.5
 _LEAK = 0.3
 # How much more a path scores for each of: lying in a main or article element, and lying beside the headline.
 _MARKUP_BONUS = 6.0
+# What a path gets instead for lying in a lesser box within the headline's container, which may be an insert.
+_STORY_BONUS = 3.0
 # A path whose text is mostly links is navigation, wherever it lies.
 _MAX_LINK_SHARE = 0.7
 _PUNCTUATION = regex.compile(r"[.,;:!?。，、；：！？،؛؟।]")
@@ -52,22 +56,52 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """``extract_main_text`` for one page."""
-    blocks, by_path = text_blocks(html), defaultdict(list)
+    blocks, by_path = text_nodes(html), defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    headed = {block.path.region for block in blocks if _is_headline(block)}
+    headed = _headed_regions(blocks)
     fused = {
-        path: _fused_ratios(nodes) * _MARKUP_BONUS ** (path.content_marks + (path.region in headed))
+        path: _fused_ratios(nodes) * _bonus(path, headed)
         for path, nodes in by_path.items()
         if not _is_navigation(path, nodes)
     }
     smoothed = _smooth(fused)
     least = threshold * max(smoothed.values(), default=0)
     chosen = {path for path, score in smoothed.items() if score >= least}
+    if any(path.in_story for path in chosen):
+        chosen |= {block.path for block in blocks if block.path.in_story and _is_headline(block)}
+    chosen |= _enclosed(blocks, chosen) & fused.keys()
     return "\n".join(block.text for block in _content(blocks, chosen))
 
 
-def _content(blocks: list[Block], chosen: set[TagPath]) -> list[Block]:
+def _headed_regions(blocks: list[Node]) -> set[TagPath]:
+    """The regions that the headline speaks for: its own, and that of the fullest box within its container."""
+    lengths = Counter()
+    for block in blocks:
+        if block.path.in_story and block.path.tag in TEXT_TAGS:
+            lengths[block.path.region, block.element.parent] += len(block.text) - block.linked
+    fullest = {region for (region, _), _ in lengths.most_common(1)}
+    return fullest | {block.path.region for block in blocks if _is_headline(block)}
+
+
+def _bonus(path: TagPath, headed: set[TagPath]) -> float:
+    nearness = _MARKUP_BONUS if path.region in headed else _STORY_BONUS if path.in_story else 1
+    return nearness * _MARKUP_BONUS**path.content_marks
+
+
+def _enclosed(blocks: list[Node], chosen: set[TagPath]) -> set[TagPath]:
+    """Smoothing in page order: the paths of paragraphs, lists and quotes that occur only amid the chosen text."""
+    body = [at for at, block in enumerate(blocks) if block.path in chosen and block.path.tag not in HEADINGS]
+    if not body:
+        return set()
+    around_body = _around([blocks[body[0]]])
+    openings = (at for at in range(body[0]) if _is_headline(blocks[at]) and blocks[at].element.parent in around_body)
+    first = next((at for at in openings if blocks[at].path.in_story), body[0])
+    outside = {block.path for block in blocks[:first] + blocks[body[-1] :]}
+    return {block.path for block in blocks[first : body[-1]] if block.path.tag in TEXT_TAGS} - outside
+
+
+def _content(blocks: list[Node], chosen: set[TagPath]) -> list[Node]:
     """The blocks of the chosen paths, but for the heading of a box whose other blocks all go."""
     kept = [block for block in blocks if block.path in chosen]
     filled = _around(block for block in kept if block.path.tag not in HEADINGS or _is_headline(block))
@@ -75,7 +109,7 @@ def _content(blocks: list[Block], chosen: set[TagPath]) -> list[Block]:
     return [block for block in kept if not filled or block.element.parent not in emptied]
 
 
-def _around(blocks: Iterable[Block]) -> set[Element]:
+def _around(blocks: Iterable[Node]) -> set[Element]:
     elements = set()
     for block in blocks:
         element = block.element
@@ -85,17 +119,17 @@ def _around(blocks: Iterable[Block]) -> set[Element]:
     return elements
 
 
-def _is_headline(block: Block) -> bool:
+def _is_headline(block: Node) -> bool:
     return block.path.tag in HEADINGS and block.element.has_headline
 
 
-def _is_navigation(path: TagPath, nodes: list[Block]) -> bool:
+def _is_navigation(path: TagPath, nodes: list[Node]) -> bool:
     is_heading = path.tag in HEADINGS and path.content_marks > 0
     linked, length = sum(node.linked for node in nodes), sum(len(node.text) for node in nodes)
     return linked > _MAX_LINK_SHARE * length and not is_heading
 
 
-def _fused_ratios(nodes: list[Block]) -> float:
+def _fused_ratios(nodes: list[Node]) -> float:
     """The geometric mean of a path's text and punctuation per node, and per container that its nodes lie in.
 
     An article's paragraphs share one container, whereas every comment, teaser or list item has its own.

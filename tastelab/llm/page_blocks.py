@@ -1,219 +1,101 @@
-"""Cutting a page into blocks of text, each with the tag path that leads to it."""
+"""Cutting a page into blocks of text, each with the element that it lies in."""
 
-import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple, Self
 
+from tastelab.llm.page_markup import ENDED_BY, HEADINGS, VOID_TAGS, Markup, read_markup
 from tastelab.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# HTML elements by the part they play. Those not listed are inline, unless their name has a hyphen.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TEXT_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd blockquote pre figure figcaption address details summary "
-    "table caption thead tbody tfoot tr td th".split()
-)
-_LAYOUT_TAGS = frozenset("body main article section div center".split())
-_FURNITURE_TAGS = frozenset("nav aside footer form menu dialog fieldset".split())
-_UNREAD_TAGS = frozenset(
-    "title script style noscript template svg canvas iframe object video audio button select textarea".split()
-)
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The open elements that a start tag ends, as in lists and tables without end tags. Any block ends a paragraph.
-_ENDED_BY = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar masthead topbar banner footer "
-    "contentinfo copyright sidebar aside complementary widget related recommended trending share sharing social "
-    "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login search "
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
-    "comment comments reply replies discussion".split()
-)
-# Words that name an article. A header within it is the article's own.
-_ARTICLE_WORDS = frozenset("article post entry story".split())
-# The heading of a comment section, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ )?((reader |user )?comments|(leser)?kommentare|commentaires|comentarios)( \(\d+\))?:?", re.IGNORECASE
-)
-# Class names that begin with these describe an element's state or topic, as in has-sidebar or tag-social.
-_DESCRIBING = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S+")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(eq=False, repr=False)
-class TagPath:
-    """A step of tag and class from a ``parent`` path. Equal paths of a page are one object.
-
-    ``region`` is the path of the enclosing layout container; an article is one region, whatever lies in it.
-    ``content_marks`` counts whether the path runs through a main element and through an article.
-    """
-
-    tag: str = ""
-    parent: Self | None = None
-    depth: int = 0
-    in_main: bool = False
-    in_article: bool = False
-    region: Self | None = None
-    steps: dict = field(default_factory=dict)
-
-    @property
-    def content_marks(self) -> int:
-        return self.in_main + self.in_article
-
-    def step(self, tag: str, label: tuple = (), is_layout: bool = True) -> Self:
-        """The path one element further down. Siblings of the same tag and ``label`` share it."""
-        if (tag, label) not in self.steps:
-            in_main, in_article = self.in_main or tag == "main", self.in_article or tag == "article"
-            path = self.steps[tag, label] = TagPath(tag, self, self.depth + 1, in_main, in_article)
-            path.region = path if tag == "article" or (is_layout and not self.in_article) else self.region
-        return self.steps[tag, label]
-
 
 @dataclass(eq=False, repr=False, slots=True)
 class Element:
-    """An element, whose ``parent`` is the block element around it. The counts and ``has`` flags cover all within."""
+    """An element, whose ``parent`` is the block element around it. It holds the blocks from ``start`` up to ``stop``.
+
+    The fields from ``is_furniture`` on are filled in once the page is read. Their counts cover all that lies within.
+    """
 
     tag: str
+    markup: Markup
     parent: Self | None = None
-    names: tuple[str, ...] = ()
-    is_block: bool = True
-    is_main: bool = False
-    is_furniture: bool = False
+    start: int = 0
+    stop: int = 0
+    place: int = 0
+    children: int = 0
     is_unread: bool = False
+    in_link: bool = False
+    in_byline: bool = False
+    in_article: bool = False
     in_content: bool = False
+    is_furniture: bool = False
     has_h1: bool = False
     has_headline: bool = False
-    in_layout_table: bool = False
-    place: int = 0
-    children: int = 0
     prose: int = 0
     paragraphs: int = 0
-    path: TagPath | None = None
 
 
 class Block(NamedTuple):
-    """A run of inline text, with how many of its characters are links, and the element that it lies in."""
+    """A run of inline text, with how many of its characters are links, and whether it names an author or a date."""
 
     text: str
     linked: int
+    is_signed: bool
     element: Element
-    path: TagPath | None = None
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, without those that the markup itself declares to be furniture."""
+class Page(NamedTuple):
+    """The visible ``blocks`` and the block ``elements`` under the ``root``, both in page order."""
+
+    title: str
+    root: Element
+    elements: list[Element]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Parse any text as HTML. Elements without an end tag end roughly where a browser would end them."""
     parser = _BlockParser()
     # Browsers read marked sections as comments; the standard parser rejects those that it does not know.
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    parser.end_block()
     root, *elements = parser.elements
-    _settle_furniture(root, elements)
-    blocks = [block for block in parser.blocks if not block.element.is_furniture]
-    for block in _headlines(blocks, " ".join("".join(parser.title).split())):
-        block.element.has_headline = True
-    _assign_paths(root, elements)
-    return [block._replace(path=_leaf_path(block.element.path, block.linked >= len(block.text))) for block in blocks]
-
-
-def _settle_furniture(root: Element, elements: list[Element]) -> None:
-    """A form or a named container is not furniture if it wraps an h1 together with most of the page's prose."""
-    for element in reversed(elements):
-        element.parent.prose += element.prose
-        element.parent.paragraphs += element.paragraphs + (element.tag == "p")
-        element.parent.has_h1 |= element.has_h1
-    for element in elements:
-        may_wrap = element.tag == "form" or element.tag in _LAYOUT_TAGS
-        is_wrapper = may_wrap and element.has_h1 and 2 * element.prose > root.prose
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
-
-
-def _headlines(blocks: list[Block], title: str) -> list[Block]:
-    """The h1 headings. Of headings that the page's title repeats, the longest counts; a shorter one names the site."""
-    largest = [block for block in blocks if block.element.tag == "h1"]
-    if any(block.element.in_content for block in largest):
-        return [block for block in largest if block.element.in_content]
-    repeated = [block for block in blocks if block.element.tag in ("h1", "h2") and block.text in title]
-    longest = sorted(repeated, key=lambda block: (len(block.text), block.element.tag == "h1"))[-1:]
-    return longest + [block for block in largest if block.text not in title]
-
-
-def _assign_paths(root: Element, elements: list[Element]) -> None:
-    """Where no name tells siblings apart, the headline does, and in a table that lays out the page, the column."""
-    for element in reversed(elements):
-        element.parent.has_headline |= element.has_headline
-    root.path = TagPath()
-    root.path.region = root.path
-    for element in elements:
-        tag, parent = "main" if element.is_main else element.tag, element.parent
-        holds_article = element.has_headline or (element.paragraphs > 0 and 2 * element.prose > root.prose)
-        lays_out = holds_article and (element.has_headline or not parent.has_headline or parent.tag == "body")
-        element.in_layout_table = lays_out if tag == "table" else parent.in_layout_table
-        is_column = tag == "td" and element.in_layout_table
-        stands_out = element.has_headline and (tag == "article" or not element.names)
-        is_layout = is_column or (tag not in _TEXT_TAGS and (tag != "section" or bool(element.names)))
-        element.path = parent.path.step(tag, (element.names, stands_out, is_column and element.place), is_layout)
-
-
-def _leaf_path(path: TagPath, is_link: bool) -> TagPath:
-    """A block that is one link ends in it, which tells a menu from a list of the article with the same tags."""
-    return path.step("a") if is_link and not path.content_marks else path
+    return Page(" ".join("".join(parser.title).split()), root, elements, parser.blocks)
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements, self.blocks, self.title = [Element("")], [], []
+        self.elements, self.blocks, self.title = [Element("", Markup())], [], []
         self._open, self._open_tags = [self.elements[0]], Counter()
-        self._block, self._pieces, self._linked = self.elements[0], [], 0
+        self._block, self._pieces, self._linked, self._is_signed = self.elements[0], [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID_TAGS:
+        if tag in VOID_TAGS:
             if tag in ("br", "hr") and not self._open[-1].is_unread:
-                self.end_block()
+                self._end_block()
             return
-        is_block = tag in _TEXT_TAGS or tag in _LAYOUT_TAGS or tag in _FURNITURE_TAGS or "-" in tag
-        if is_block and not self._open[-1].is_unread:
-            self.end_block()
-            while self._block.tag == "p" or self._block.tag in _ENDED_BY.get(tag, ()):
+        in_heading = tag in HEADINGS or self._block.tag in HEADINGS
+        markup = read_markup(tag, dict(attrs), in_heading, self._open_tags["pre"] + self._open_tags["code"] > 0)
+        if markup.is_block and not self._open[-1].is_unread:
+            self._end_block()
+            while self._block.tag == "p" or self._block.tag in ENDED_BY.get(tag, ()):
                 self._close_innermost()
         elif tag == "a":
             self.handle_endtag(tag)
 
-        attributes, outer = dict(attrs), self._block
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        names = tuple(word.lower() for word in _NAME_WORDS.findall(_DESCRIBING.sub("", labels)))
-        is_main = "main" in (tag, attributes.get("role"))
-        is_article = tag == "article" or (tag != "body" and not _ARTICLE_WORDS.isdisjoint(names))
-        in_content = outer.in_content or is_main or is_article
-        is_page_header = (tag == "header" or "header" in names) and not in_content
-        # Within a listing, names such as "comment" only colour the code.
-        is_exempt = tag in ("html", "body", "main") or self._open_tags["pre"] or self._open_tags["code"]
-        is_named = not is_exempt and not _FURNITURE_WORDS.isdisjoint(names)
-        is_furniture = tag in _FURNITURE_TAGS or is_page_header or is_named
-        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-        is_unread = self._open[-1].is_unread or tag in _UNREAD_TAGS or is_hidden or (is_named and not is_block)
-        is_block = is_block and not is_unread
-
-        # Digits tell classes apart, as in col-8 and col-4. In an id they only number its element.
-        names += tuple((attributes.get("class") or "").split())
-        element = Element(tag, outer, names, is_block, is_main, is_furniture, is_unread, in_content)
-        element.has_h1 = tag in ("h1", "main")
+        outer, element = self._open[-1], Element(tag, markup, self._block, len(self.blocks))
+        element.is_unread = outer.is_unread or markup.is_hidden or (markup.is_furniture and not markup.is_block)
+        element.in_link = outer.in_link or markup.is_link
+        element.in_byline = markup.is_byline or (outer.in_byline and not markup.is_block)
         self._open.append(element)
         self._open_tags[tag] += 1
-        if is_block:
-            outer.children = element.place = outer.children + 1
+        if markup.is_block and not element.is_unread:
+            element.in_article = self._block.in_article or markup.is_article
+            element.in_content = self._block.in_content or markup.is_article or markup.is_main
+            self._block.children = element.place = self._block.children + 1
             self.elements.append(element)
             self._block = element
 
@@ -224,29 +106,29 @@ class _BlockParser(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
+        element = self._open[-1]
+        if not element.is_unread:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            self._is_signed |= element.in_byline
+            if element.in_link:
                 self._linked += len(" ".join(data.split()))
-        elif self._open[-1].tag == "title" and not self._open_tags["svg"]:
+        elif element.tag == "title" and not self._open_tags["svg"]:
             self.title.append(data)
 
-    def end_block(self) -> None:
-        """Finish the run of text that is being read."""
+    def close(self) -> None:
+        super().close()
+        while self._open:
+            self._close_innermost()
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._block
-            self.blocks.append(Block(text, self._linked, element))
-            if element.tag != "h1":
-                element.prose += len(text) - self._linked
-                opens_section = element.tag in HEADINGS and element.place == 1
-                if opens_section and element.parent.tag in ("div", "section") and _COMMENTS_HEADING.fullmatch(text):
-                    element.parent.is_furniture = True
-        self._pieces, self._linked = [], 0
+            self.blocks.append(Block(text, self._linked, self._is_signed, self._block))
+        self._pieces, self._linked, self._is_signed = [], 0, False
 
     def _close_innermost(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        if element.is_block:
-            self.end_block()
-            self._block = element.parent
+        if element is self._block:
+            self._end_block()
+            element.stop, self._block = len(self.blocks), element.parent
         return element.tag
