@@ -1,6 +1,6 @@
 """Files and folders on whatever file system Spark is using, and the cluster's shared scratch folder.
 
-Nothing in this module deletes anything.
+The only folders ever deleted are those that a ``LoopState`` wrote itself.
 """
 
 import logging
@@ -88,7 +88,27 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan behind it. In a loop of joins that estimate is raised to a
     power at every step, until computing it takes longer than the job.
     """
-    path = _new_folder(rows.sparkSession, "scratch")
+    return _stored(rows, _new_folder(rows.sparkSession, "scratch"))
+
+
+class LoopState:
+    """A scratch table that every step of a loop replaces, so that the loop's disk does not grow with its steps."""
+
+    def __init__(self):
+        self._written: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may be computed from the previous state. Only then is that one removed for good."""
+        path = _new_folder(rows.sparkSession, "state")
+        stored = _stored(rows, path)
+        outdated, self._written = self._written, path
+        if outdated:
+            file_system, location = _locate(rows.sparkSession, outdated)
+            file_system.delete(location, True)
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
