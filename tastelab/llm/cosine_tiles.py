@@ -18,9 +18,10 @@ _SLICE_ROWS = 1_024
 
 @dataclass(frozen=True)
 class Keeper:
-    """What a vector takes from a tile: up to ``links`` that reach the threshold, or the best ``others``."""
+    """What a vector takes from a tile: up to ``links`` that are at least ``possible``, or the best ``others``."""
 
     threshold: float
+    possible: float
     links: int
     others: int
 
@@ -32,7 +33,7 @@ class Keeper:
         ranks = np.argsort(np.where(cosines >= self.threshold, -2 - lots, -cosines), axis=1)[:, : self.links]
         best = np.take_along_axis(cosines, ranks, axis=1)
         is_among_first = np.arange(ranks.shape[1]) < self.others
-        rows, places = np.nonzero((best >= self.threshold) | (is_among_first & (best > -np.inf)))
+        rows, places = np.nonzero((best >= self.possible) | (is_among_first & (best > -np.inf)))
         columns = ranks[rows, places]
         return pa.record_batch({"node": nodes[rows], "near": nears[rows, columns], "cosine": cosines[rows, columns]})
 
@@ -49,8 +50,16 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndar
 
 def unit_lists(vectors: pa.Array) -> pa.Array:
     """``unit_vectors`` as a column, each with as many values as before."""
-    units, sizes = unit_vectors(vectors), pc.list_value_length(vectors).to_numpy()
-    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), units[np.arange(units.shape[1]) < sizes[:, None]])
+    return _shaped_like(vectors, unit_vectors(vectors))
+
+
+def byte_sketches(vectors: pa.Array) -> pa.Array:
+    """Each vector as a ``sketch`` of one byte per value, with the angle between the two as its ``error``."""
+    units = unit_vectors(vectors)
+    rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True, initial=0))
+    chords = np.linalg.norm(units - rounded / np.linalg.norm(rounded, axis=1, keepdims=True), axis=1)
+    fields = _shaped_like(vectors, rounded.astype(np.int8)), 2 * np.arcsin(chords / 2)
+    return pa.StructArray.from_arrays(fields, ["sketch", "error"])
 
 
 def row_cosines(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -122,5 +131,10 @@ def count_tile_links(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "copies": linked})
 
 
+def _shaped_like(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:
+    sizes = pc.list_value_length(vectors).to_numpy()
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), matrix[np.arange(matrix.shape[1]) < sizes[:, None]])
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS))

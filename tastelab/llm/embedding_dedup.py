@@ -5,11 +5,16 @@ orders. In each round the neighbours of a vector are introduced to each other, a
 has met. A list that is saturated with links, pairs at or above the threshold, is doubled. Probes that are compared
 with all vectors audit the recall, and the search goes on with new orders until that is high enough.
 
+A vector travels to many orders and hosts, so the search moves sketches of one byte per value. The angle between a
+vector and its sketch is known. By the triangle inequality that decides all pairs but those close to the threshold,
+and only these fetch their full vectors.
+
 Equal vectors are searched once. The links of a group too dense even for the longest list are counted exactly, and
 never stored.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,11 +25,14 @@ from pyspark.sql import functions as F
 from tastelab.llm import cosine_tiles
 from tastelab.llm.components import smallest_reachable
 from tastelab.llm.dense_groups import count_links
-from tastelab.llm.tables import materialize
+from tastelab.llm.tables import materialize, with_fields
 from tastelab.operators.joins import skew_join
 from tastelab.operators.ranking import keep_first, top_k_per_group
+from tastelab.sources.storage import LoopState
 
 _PAIRS = "node bigint, near bigint, cosine double"
+# An angle far larger than what rounding can make of one.
+_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -53,7 +61,8 @@ class Descent:
 
 class NearDuplicates(NamedTuple):
     """``vectors`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``. ``edges`` has the links ``a`` < ``b``
-    between distinct vectors that the lists hold, with their ``cosine``. ``recall`` is what the last audit found."""
+    between distinct vectors that the lists hold, with their ``cosine``, which is that of the sketches where they
+    leave no doubt. ``recall`` is what the last audit found."""
 
     vectors: DataFrame
     edges: DataFrame
@@ -65,7 +74,7 @@ def find_near_duplicates(
 ) -> NearDuplicates:
     """Link the rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is at least ``threshold``.
 
-    Cosines are computed in double precision, and no pair below the threshold is ever linked. Each vector gets the
+    No pair is ever linked whose cosine in double precision lies below the threshold. Each vector gets the
     number of others that it is linked to, the smallest id that it can reach, and is kept if that is its own.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero, or holds a null or a value that
@@ -83,9 +92,12 @@ def find_near_duplicates(
     rows = materialize(rows.select("vec_id", F.when(is_usable, content).alias("content"), "vector"))
     equal = rows.groupBy("content").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = rows.join(equal, ["vec_id", "content"])
-    nodes = materialize(distinct.selectExpr("vec_id AS node", "content", "content.space", "copies", "vector"))
+    distinct = distinct.selectExpr("vec_id AS node", "content", "content.space", "copies", "vector")
+    sketch = F.arrow_udf(cosine_tiles.byte_sketches, "sketch array<tinyint>, error double")
+    sketched = materialize(with_fields(distinct, sketch("vector"), "sketch", "error"))
+    nodes = sketched.drop("sketch", "error")
 
-    lists, recall = _Search(nodes.select("node", "space", "vector"), threshold, descent).run()
+    lists, recall = _Search(sketched, threshold, descent).run()
     links = lists.where(F.col("cosine") >= threshold)
     edges = links.groupBy(F.least("node", "near").alias("a"), F.greatest("node", "near").alias("b"))
     edges = materialize(edges.agg(F.max("cosine").alias("cosine")))
@@ -100,14 +112,19 @@ def find_near_duplicates(
     return NearDuplicates(vectors.withColumn("kept", F.expr("vec_id = component_id")), edges, recall)
 
 
-@dataclass
 class _Search:
-    """Lists are rows of ``node``, ``near``, ``cosine`` and the ``step`` at which the entry was made."""
+    """Lists are rows of ``node``, ``near``, ``cosine`` and the ``step`` at which the entry was made.
+
+    Two sketches with a cosine below ``possible`` are no link, and two with one above ``certain`` are.
+    """
 
-    nodes: DataFrame
-    threshold: float
-    descent: Descent
-    step: int = 0
+    def __init__(self, nodes: DataFrame, threshold: float, descent: Descent):
+        self.threshold, self.descent, self.step, self.state = threshold, descent, 0, LoopState()
+        self.nodes = nodes.select("node", "space", "vector")
+        self.sketches = nodes.selectExpr("node", "space", "sketch AS vector")
+        angle, blur = math.acos(threshold), 2 * (nodes.agg(F.max("error")).first()[0] or 0) + _MARGIN
+        self.possible = math.cos(min(angle + blur, math.pi))
+        self.certain = math.cos(angle - blur) if blur < angle else math.inf
 
     def run(self) -> tuple[DataFrame, float]:
         lists, truth = None, self._true_degrees()
@@ -119,6 +136,7 @@ class _Search:
                 total, gained = links.agg(F.count("*"), F.count_if(F.col("step") == self.step)).first()
                 if gained <= self.descent.min_gain * total:
                     break
+            lists = self._confirm(lists)
             recall = self._recall(lists, truth)
             if recall >= self.descent.target_recall:
                 return lists, recall
@@ -126,7 +144,7 @@ class _Search:
         return lists, recall
 
     def _keeper(self, others: int) -> cosine_tiles.Keeper:
-        return cosine_tiles.Keeper(self.threshold, self.descent.max_neighbors, others)
+        return cosine_tiles.Keeper(self.threshold, self.possible, self.descent.max_neighbors, others)
 
     def _ordered_neighbors(self) -> DataFrame:
         """Sorted by their sides of random hyperplanes, close vectors tend to be near each other.
@@ -134,7 +152,7 @@ class _Search:
         The sorted rows are cut into even ranges, so no label or cluster makes a task large.
         """
         code = partial(cosine_tiles.hyperplane_codes, orders=self.descent.orders, seed=(self.descent.seed, self.step))
-        coded = self.nodes.withColumn("codes", F.arrow_udf(lambda vectors: code(vectors), "array<bigint>")("vector"))
+        coded = self.sketches.withColumn("codes", F.arrow_udf(lambda vectors: code(vectors), "array<bigint>")("vector"))
         placed = coded.select("node", "space", "vector", F.posexplode("codes").alias("order", "code"))
         place = ["order", "space", "code", F.xxhash64("order", "node")]
         scan = partial(cosine_tiles.scan_order, window=self.descent.order_window, keeper=self._keeper(others=3))
@@ -149,7 +167,7 @@ class _Search:
         )
         order = [F.desc("is_link"), F.desc("is_new"), F.xxhash64(F.lit(self.step), "host", "node")]
         guests = top_k_per_group(around, ["host"], order, self.descent.introductions)
-        parties = skew_join(guests, self.nodes, "node").groupBy("host")
+        parties = skew_join(guests, self.sketches, "node").groupBy("host")
         parties = parties.agg(F.collect_list(F.struct("node", "is_new", "vector")).alias("guests"))
         lively = parties.where("size(guests) > 1 AND array_contains(guests.is_new, true)").select("guests")
         return lively.mapInArrow(partial(cosine_tiles.introduce, keeper=self._keeper(others=1)), _PAIRS)
@@ -163,11 +181,23 @@ class _Search:
         distinct = entries.groupBy("node", "near").agg(F.max("cosine").alias("cosine"), F.min("step").alias("step"))
         order = [F.desc(F.least("cosine", F.lit(self.threshold))), "step", F.xxhash64("node", "near")]
         best = top_k_per_group(distinct, ["node"], order, self.descent.max_neighbors)
-        links = F.count_if(F.col("cosine") >= self.threshold).over(Window.partitionBy("node"))
+        links = F.count_if(F.col("cosine") >= self.possible).over(Window.partitionBy("node"))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.descent.neighbors)), F.lit(0))
         fitting = best.withColumn("links", links).where(F.col("rank") <= self.descent.neighbors * F.pow(2.0, doublings))
-        is_overflowing = F.col("links") >= self.descent.max_neighbors
-        return materialize(fitting.select("node", "near", "cosine", "step", is_overflowing.alias("is_overflowing")))
+        is_overflowing = (F.col("links") >= self.descent.max_neighbors).alias("is_overflowing")
+        return materialize(fitting.select("node", "near", "cosine", "step", is_overflowing), self.state)
+
+    def _confirm(self, lists: DataFrame) -> DataFrame:
+        """Give the entries that the sketches leave in doubt the cosine of their full vectors."""
+        in_doubt = F.col("cosine").between(self.possible, self.certain)
+        doubtful = materialize(lists.where(in_doubt))
+        if doubtful.isEmpty():
+            return lists
+        vectors = self.nodes.select("node", "vector")
+        pairs = skew_join(doubtful, vectors.toDF("node", "ours"), "node")
+        pairs = skew_join(pairs, vectors.toDF("near", "theirs"), "near")
+        exact = pairs.withColumn("cosine", F.arrow_udf(cosine_tiles.row_cosines, "double")("ours", "theirs"))
+        return materialize(lists.where(~in_doubt).union(exact.select(lists.columns)), self.state)
 
     def _true_degrees(self) -> DataFrame:
         """How many links each probe really has, if any. All vectors pass by the probes in blocks."""
@@ -179,8 +209,9 @@ class _Search:
 
     def _recall(self, lists: DataFrame, truth: DataFrame) -> float:
         """The mean share of their links that the probes' lists hold, as far as a list can; 1 if they have none."""
-        found = lists.where(F.col("cosine") >= self.threshold).join(truth, "node", "left_semi").groupBy("node").count()
-        share = F.expr(f"ifnull(count, 0) / least(n, {self.descent.max_neighbors})")
+        links = lists.where(F.col("cosine") >= self.threshold).join(truth, "node", "left_semi")
+        found = links.groupBy("node", "is_overflowing").count()
+        share = F.expr(f"if(is_overflowing, 1, ifnull(count, 0) / least(n, {self.descent.max_neighbors}))")
         return truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelab.operators.joins import skew_join
-from tastelab.sources.storage import scratch_table
+from tastelab.sources.storage import LoopState, scratch_table
 
 # Decisions of a few dozen bytes each are broadcast up to this many rows.
 BROADCAST_DECISIONS = 1_000_000
@@ -24,13 +24,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, and let Spark release the shuffles that led to them."""
+def materialize(rows: DataFrame, state: LoopState | None = None) -> DataFrame:
+    """Compute the rows once into the shared folder, and let Spark release the shuffles that led to them.
+
+    Given a loop's ``state``, they replace what it held.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return scratch_table(rows)
+        return state.replace(rows) if state else scratch_table(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

@@ -50,6 +50,20 @@ def test_descent_and_further_passes_make_up_for_a_poor_start(spark):
     assert recalls[0] + 0.2 < recalls[1] < recalls[2] and recalls[2] >= 0.99
 
 
+@pytest.mark.parametrize("outlier", [0, 30])
+def test_pairs_a_hair_from_the_threshold_are_decided_by_their_full_vectors(spark, outlier):
+    """One large value makes the sketches coarse."""
+    random, rows = np.random.default_rng(1), []
+    for n in range(120):
+        directions = random.standard_normal((48, 2))
+        directions[n % 48, 0] += outlier
+        along, across = np.linalg.qr(directions)[0].T
+        cosine = 0.98 + (-1) ** n * 10.0 ** -(3 + n % 9)
+        partner = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * n, along.tolist(), 0), (2 * n + 1, partner.tolist(), 0)]
+    assert rows_of(find_near_duplicates(frame(spark, rows, EMBEDDINGS)).vectors) == all_pairs(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)] + [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
