@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.operators.joins import skew_join
-from tastelab.sources.storage import checkpoint, scratch_table
+from tastelab.sources.storage import checkpoint, scratch_scope, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (randomised contraction; Bögeholz, Brand and Todor 2020). The graph shrinks by a constant factor per step
     whatever its shape, so long chains and hubs are both cheap.
     """
+    with scratch_scope(edges.sparkSession):
+        return checkpoint(_contract(checkpoint(edges.select("a", "b"))))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
-    edges = checkpoint(edges.select("a", "b"))
     while not edges.isEmpty():
         picks = scratch_table(
             edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
@@ -33,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for picks in reversed(merges):
         merged = skew_join(picks, labels.toDF("component", "final"), "component", "left")
         labels = merged.select("node", F.coalesce("final", "component").alias("component"))
-    return checkpoint(labels)
+    return labels
 
 
 def nearest_labels(members: DataFrame, memberships: DataFrame) -> DataFrame:

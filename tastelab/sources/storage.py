@@ -1,17 +1,21 @@
 """Files and folders on whatever file system Spark is using, and the cluster's shared scratch folder.
 
-The only folders ever deleted are those that a ``LoopState`` wrote itself.
+The only folders ever deleted are scratch tables that this module wrote itself, under new names, in the same run.
 """
 
 import logging
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -91,6 +95,22 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return _stored(rows, _new_folder(rows.sparkSession, "scratch"))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block wrote when it ends or fails.
+
+    Write or checkpoint its results within the block. Scopes nest, and those of different threads are independent.
+    """
+    written = []
+    token = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in written:
+            _remove(spark, path)
+
+
 class LoopState:
     """A scratch table that every step of a loop replaces, so that the loop's disk does not grow with its steps."""
 
@@ -103,16 +123,21 @@ class LoopState:
         stored = _stored(rows, path)
         outdated, self._written = self._written, path
         if outdated:
-            file_system, location = _locate(rows.sparkSession, outdated)
-            file_system.delete(location, True)
+            _remove(rows.sparkSession, outdated)
         return stored
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
+    _scoped_tables.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    file_system, location = _locate(spark, scratch_path)
+    file_system.delete(location, True)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tastelab.plans.sql import equivalent_sql
 from tastelab.schemas import TABLES
+from tastelab.sources.storage import list_names, shared_folder
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -131,3 +132,8 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     columns = sorted(range(len(rows[0])) if rows else [], key=lambda c: any(isinstance(row[c], float) for row in rows))
     return sorted(rows, key=lambda row: [(row[c] is not None, row[c]) for c in columns])
+
+
+def scratch_tables(spark) -> set[str]:
+    """The names of the working tables that are in the shared folder now."""
+    return {name for name in list_names(spark, shared_folder(spark)) if name.startswith(("scratch-", "state-"))}
