@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from tastelab.plans import (
     training,
 )
 from tastelab.session import create_session
+from tastelab.sources.storage import scratch_scope
 
 _PLAN_MODULES = (
     collection,
@@ -37,21 +39,22 @@ _PLAN_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every runnable job by name."""
+def jobs(modules: Sequence[ModuleType] = _PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every runnable job by name: the modules' own public functions that take a session."""
     return {
         name: member
-        for module in _PLAN_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(member).parameters
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _PLAN_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tastelab", description="Listening analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tastelab", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -72,14 +75,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLAN_MODULES) -> None:
     """Run one job, then save its result or print the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tastelab").setLevel(logging.INFO)
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
-    result = jobs()[name](create_session(f"tastelab {name}"), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+    spark = create_session(f"tastelab {name}")
+    with scratch_scope(spark):
+        result = jobs(modules)[name](spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)
