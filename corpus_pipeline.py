@@ -7,7 +7,7 @@ from tastelab.llm.jaccard_join import drop_near_duplicates
 from tastelab.llm.jobs import training_mixture
 from tastelab.llm.language_id import fit_language_model, keep_identified
 from tastelab.llm.tables import read_corpus_table
-from tastelab.sources.storage import output_folder
+from tastelab.sources.storage import output_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +39,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is stored under ``out_dir`` and read by the next."""
+    """Apply the stages to the folder's ``documents``. Each is stored under ``out_dir`` and read by the next.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     out_dir = output_folder(spark, out_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}.parquet")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}.parquet")
         docs = read_corpus_table(spark, out_dir, name)
     return docs

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastelab.llm.tables import materialize
 from tastelab.llm.tokenizing import Vocabulary
 from tastelab.operators.ranking import top_k_per_group
+from tastelab.sources.storage import scratch_scope
 from tastelab.sources.versioned import VersionedTable, key_bucket
 
 _MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -60,8 +61,11 @@ class TokenLedger:
         last_booked, last_begun = max(booked, default=-1), self._totals.version()
         if batch <= last_booked or last_begun not in (last_booked, batch):
             raise ValueError(f"Batch {batch} is out of order: {last_booked} is booked and {last_begun} was begun.")
+        with scratch_scope(self.spark):
+            self._book(batch, materialize(self._count(upserts, vocabularies)), deletes)
+        return True
 
-        counted = materialize(self._count(upserts, vocabularies))
+    def _book(self, batch: int, counted: DataFrame, deletes: DataFrame | None) -> None:
         deleted = (counted.limit(0) if deletes is None else deletes).selectExpr("bigint(doc_id)")
         deleted = materialize(deleted.dropna().distinct())
         added = counted.join(deleted, "doc_id", "left_anti")
@@ -70,7 +74,6 @@ class TokenLedger:
         # The totals go first: until the documents follow, running the batch again finds the same deltas.
         self._totals.commit(_sum_groups(deltas.unionByName(self._totals.lookup(deltas))), batch)
         self._documents.commit(added, batch, removed=deleted)
-        return True
 
     @property
     def _documents(self) -> VersionedTable:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tastelab.llm.tables import read_corpus_table
 from tests.llm.brute_force import jaccard_groups, sample_rows, verbatim_hits
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, scratch_tables
 
 
 def run_stages(spark, documents, tables: str, folder) -> list:
     documents.write.parquet(f"{folder}/documents.parquet")
     read_corpus_table(spark, tables, "benchmark").write.parquet(f"{folder}/benchmark.parquet")
+    before = scratch_tables(spark)
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
+    assert scratch_tables(spark) == before
     return [read_corpus_table(spark, f"{folder}/out", name) for name, _ in corpus_pipeline.STAGES]
 
 

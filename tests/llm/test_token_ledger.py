@@ -10,7 +10,7 @@ from tastelab.llm.token_ledger import TokenLedger
 from tastelab.llm.tokenizing import Vocabulary
 from tastelab.sources.versioned import VersionedTable
 from tests.llm.brute_force import DOCUMENTS
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, scratch_tables
 
 CHANGES = f"{DOCUMENTS}, source string, lang string"
 
@@ -83,3 +83,10 @@ def test_a_batch_that_stopped_midway_is_booked_once(spark, tmp_path, ranks, coun
         ledger.apply(2, [ranks], frame(spark, rows, CHANGES))
     assert ledger.apply(1, [ranks], frame(spark, rows, CHANGES))
     assert_rows(rows_of(ledger.totals()), recount(rows, [ranks.version], count))
+
+
+def test_a_batch_leaves_no_working_tables_behind(spark, tmp_path, ranks, count):
+    ledger, before, documents = TokenLedger(spark, str(tmp_path)), scratch_tables(spark), [(1, "one two", "a", "en")]
+    assert ledger.apply(0, [ranks], frame(spark, documents, CHANGES))
+    assert scratch_tables(spark) == before
+    assert_rows(rows_of(ledger.totals()), recount(documents, [ranks.version], count))
