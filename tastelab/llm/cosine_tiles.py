@@ -131,6 +131,33 @@ def count_tile_links(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "copies": linked})
 
 
+def within_reach(rows: pa.Table) -> pa.Table:
+    """Each host's ``component`` with every guest ``node`` whose cosine to its ``centre`` is at least its ``reach``.
+
+    A guest that has a component visits only smaller ones, so that two groups meet once.
+    """
+    hosts, guests, cosines = _host_cosines(rows, "centre")
+    host, guest = np.nonzero(cosines >= hosts["reach"].to_numpy()[:, None])
+    visits = pa.table({"component": hosts["component"].take(host), "node": guests["node"].take(guest)})
+    return visits.filter(pc.less(visits["component"], guests["component"].take(guest)).fill_null(True))
+
+
+def closest_links(rows: pa.Table, threshold: float) -> pa.Table:
+    """For each guest ``node`` that is linked to any of the hosts, the closest of them as ``near``."""
+    hosts, guests, cosines = _host_cosines(rows, "vector")
+    guest = np.flatnonzero((cosines >= threshold).any(axis=0))
+    host = cosines[:, guest].argmax(axis=0) if len(guest) else guest
+    ends = {"node": guests["node"].take(guest), "near": hosts["node"].take(host)}
+    return pa.table({"component": hosts["component"].take(host), **ends, "cosine": cosines[host, guest]})
+
+
+def _host_cosines(rows: pa.Table, column: str) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    hosts, guests = rows.filter(rows["is_host"]), rows.filter(pc.invert(rows["is_host"]))
+    if not (len(hosts) and len(guests)):
+        return hosts, guests, np.empty((len(hosts), len(guests)))
+    return hosts, guests, unit_vectors(hosts[column]) @ unit_vectors(guests["vector"]).T
+
+
 def _shaped_like(vectors: pa.Array, matrix: np.ndarray) -> pa.Array:
     sizes = pc.list_value_length(vectors).to_numpy()
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), matrix[np.arange(matrix.shape[1]) < sizes[:, None]])

@@ -1,14 +1,19 @@
-"""Exact numbers of links within large groups of similar vectors.
+"""Exact numbers of links within large groups of similar vectors, and the links that lead out of them.
 
 Angles obey the triangle inequality. The vectors within half the threshold's angle of their group's centre, its
 *core*, are therefore all linked with each other, and one sum counts those links. That makes the work linear for a
 tight group of near copies, however large. Only pairs with a vector outside the core are compared, in bounded
 tiles that return a number per vector.
+
+Likewise, a vector can be linked to a group only if its angle to the centre is at most the group's radius plus the
+threshold's angle. Only those vectors are compared with the group's members.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +56,64 @@ def count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     return within_core.union(compared).groupBy("node").agg(F.sum("copies").alias("degree"))
 
 
+def find_bridges(members: DataFrame, nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """Links ``a`` < ``b``, with their ``cosine``, that join each group to everything outside it that it is linked to.
+
+    ``nodes`` is a stored table of all vectors: ``node``, ``space`` and a finite, non-zero ``vector``. ``members`` is a
+    stored table of those that belong to a group, with their ``component``. A vector gets at most one link per group.
+    """
+    visits = find_visitors(members, nodes, threshold, tile)
+    visitors = materialize(skew_join(visits, nodes.select("node", "vector"), "node"))
+    closest = partial(cosine_tiles.closest_links, threshold=threshold)
+    schema = "component bigint, node bigint, near bigint, cosine double"
+    links = _meet(members.select("component", "node", "vector"), visitors, "component", tile, closest, schema)
+    links = links.groupBy("component", "node").agg(F.max(F.struct("cosine", "near")).alias("best"))
+    return links.selectExpr("least(node, best.near) AS a", "greatest(node, best.near) AS b", "best.cosine")
+
+
+def find_visitors(members: DataFrame, nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """Each ``component`` with every outside ``node`` that its centre and radius cannot rule out.
+
+    Of two groups, only the one with the smaller name is visited by the other's members.
+    """
+    radius = F.acos(F.greatest(F.min("cosine") - _MARGIN, F.lit(-1.0)))
+    reach = F.cos(F.least(radius + math.acos(max(threshold - _MARGIN, -1)), F.lit(math.pi))) - _MARGIN
+    balls = _with_centres(members).groupBy("space", "component")
+    balls = materialize(balls.agg(F.min("node").alias("node"), F.first("centre").alias("centre"), reach.alias("reach")))
+    guests = nodes.select("node", "space", "vector").join(members.select("node", "component"), "node", "left")
+    return _meet(balls, guests, "space", tile, cosine_tiles.within_reach, "component bigint, node bigint")
+
+
 def mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``in_core``. Any centre gives right counts; the mean direction usually gives a large core."""
+    in_core = F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _MARGIN
+    return _with_centres(members).withColumn("in_core", in_core).drop("centre", "cosine")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add the mean direction of the ``component`` as its ``centre``, and the vector's ``cosine`` to it."""
     unit = F.arrow_udf(cosine_tiles.unit_lists, "array<double>")("vector")
     coordinates = members.select("component", F.posexplode(unit).alias("axis", "x"))
     # The margin keeps the centre from being zero where the vectors cancel out.
     sums = coordinates.groupBy("component", "axis").agg(F.expr(f"ifnull(nullif(sum(x), 0), {_MARGIN}D) AS x"))
     centres = sums.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
     cosine = F.arrow_udf(cosine_tiles.row_cosines, "double")("vector", "centre")
-    in_core = cosine >= math.sqrt((1 + threshold) / 2) + _MARGIN
-    return skew_join(members, centres, "component").withColumn("in_core", in_core).drop("centre")
+    return skew_join(members, centres, "component").withColumn("cosine", cosine)
+
+
+def _meet(
+    hosts: DataFrame, guests: DataFrame, key: str, tile: int, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Give ``compare`` each block of about ``tile`` hosts, marked ``is_host``, with each of guests of equal ``key``."""
+    blocks = F.ceil(F.count("*") / tile)
+    downs, acrosses = hosts.groupBy(key).agg(blocks.alias("n_down")), guests.groupBy(key).agg(blocks.alias("n_across"))
+    sizes = materialize(downs.join(acrosses, key))
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = skew_join(rows, sizes, key).withColumn(own, F.expr(f"pmod(xxhash64(node), n_{own})"))
+        return placed.withColumn(other, F.expr(f"explode(sequence(0L, n_{other} - 1))")).drop("n_down", "n_across")
+
+    hosts = deal(hosts, "down", "across").withColumn("is_host", F.lit(True))
+    guests = deal(guests, "across", "down").withColumn("is_host", F.lit(False))
+    tiles = hosts.unionByName(guests, allowMissingColumns=True).groupBy(key, "down", "across")
+    return tiles.applyInArrow(lambda rows: compare(rows), schema)

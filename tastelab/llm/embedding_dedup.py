@@ -9,8 +9,8 @@ A vector travels to many orders and hosts, so the search moves sketches of one b
 vector and its sketch is known. By the triangle inequality that decides all pairs but those close to the threshold,
 and only these fetch their full vectors.
 
-Equal vectors are searched once. The links of a group too dense even for the longest list are counted exactly, and
-never stored.
+Equal vectors are searched once. A group too dense even for the longest list is compared exactly with all vectors
+that may touch it, and merged with those that do. Its links are then counted exactly, and never stored.
 """
 
 import logging
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tastelab.llm import cosine_tiles
 from tastelab.llm.components import smallest_reachable
-from tastelab.llm.dense_groups import count_links
+from tastelab.llm.dense_groups import count_links, find_bridges
 from tastelab.llm.tables import materialize, with_fields
 from tastelab.operators.joins import skew_join
 from tastelab.operators.ranking import keep_first, top_k_per_group
@@ -61,8 +61,8 @@ class Descent:
 
 class NearDuplicates(NamedTuple):
     """``vectors`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``. ``edges`` has the links ``a`` < ``b``
-    between distinct vectors that the lists hold, with their ``cosine``, which is that of the sketches where they
-    leave no doubt. ``recall`` is what the last audit found."""
+    between distinct vectors that the lists hold or that join a dense group to others, with their ``cosine``, which
+    may be that of the sketches where they leave no doubt. ``recall`` is what the last audit found."""
 
     vectors: DataFrame
     edges: DataFrame
@@ -101,8 +101,9 @@ def find_near_duplicates(
     links = lists.where(F.col("cosine") >= threshold)
     edges = links.groupBy(F.least("node", "near").alias("a"), F.greatest("node", "near").alias("b"))
     edges = materialize(edges.agg(F.max("cosine").alias("cosine")))
-    components = smallest_reachable(edges)
-    degrees = _degrees(nodes, edges, components, links.where("is_overflowing"), threshold, descent.tile)
+    overflowing = lists.where("is_overflowing").select("node").distinct()
+    edges, components, dense = _connect(nodes, edges, overflowing, threshold, descent.tile)
+    degrees = _degrees(nodes, edges, dense, threshold, descent.tile)
 
     outcomes = nodes.join(components, "node", "left").join(degrees, "node", "left")
     outcomes = outcomes.selectExpr("content", "copies - 1 + ifnull(degree, 0) AS n", "ifnull(component, node) AS id")
@@ -215,12 +216,30 @@ class _Search:
         return truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
-def _degrees(
-    nodes: DataFrame, edges: DataFrame, components: DataFrame, overflowing: DataFrame, threshold: float, tile: int
-) -> DataFrame:
+def _connect(
+    nodes: DataFrame, edges: DataFrame, overflowing: DataFrame, threshold: float, tile: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The edges with the bridges that full lists had no room for, their components, and the dense ones' members."""
+    components = smallest_reachable(edges)
+    dense = _dense_members(nodes, components, overflowing)
+    if dense.isEmpty() or (bridges := materialize(find_bridges(dense, nodes, threshold, tile))).isEmpty():
+        return edges, components, dense
+    edges = edges.unionByName(bridges)
+    components = smallest_reachable(edges)
+    return edges, components, _dense_members(nodes, components, overflowing)
+
+
+def _dense_members(nodes: DataFrame, components: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """The nodes of each ``component`` in which a list overflowed. One that is full of near misses may stand alone."""
+    placed = components.join(overflowing.withColumn("is_overflowing", F.lit(True)), "node", "full")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    overflowed = placed.where("is_overflowing").select("component").distinct()
+    members = skew_join(placed.drop("is_overflowing"), overflowed, "component")
+    return materialize(nodes.join(members, "node").drop("content"))
+
+
+def _degrees(nodes: DataFrame, edges: DataFrame, dense: DataFrame, threshold: float, tile: int) -> DataFrame:
     """Each linked node's ``degree``, copies included: from the edges, or by exact count where a list overflowed."""
-    overflowed = components.join(overflowing, "node", "left_semi").select("component").distinct()
-    dense = materialize(nodes.join(skew_join(components, overflowed, "component"), "node").drop("content", "space"))
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)").join(dense, "node", "left_anti")
     listed = skew_join(ends, nodes.selectExpr("node AS near", "copies"), "near")
     return listed.groupBy("node").agg(F.sum("copies").alias("degree")).union(count_links(dense, threshold, tile))

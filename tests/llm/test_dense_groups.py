@@ -1,10 +1,13 @@
+import math
+
 import numpy as np
 import pytest
 
-from tastelab.llm.dense_groups import count_links, mark_cores
+from tastelab.llm.dense_groups import count_links, find_bridges, find_visitors, mark_cores
 from tests.support import frame, rows_of
 
 MEMBERS = "node bigint, component bigint, copies bigint, vector array<double>"
+NODES = "node bigint, space bigint, component bigint, vector array<double>"
 
 
 def group(component: int, noises: list[float]) -> list[tuple]:
@@ -28,6 +31,27 @@ def test_tight_loose_and_mixed_groups_equal_brute_force(spark, threshold):
     assert rows_of(count_links(members, threshold, tile=32)) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.98, -0.5])
+def test_bridges_lead_to_all_that_a_group_touches(spark, threshold):
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((30, 3)).repeat(5, axis=0) + 0.2 * random.standard_normal((150, 3))
+    rows = [(n, n // 5 % 2, n // 5 if n < 100 else None, vector) for n, vector in enumerate(vectors.tolist())]
+    nodes = frame(spark, rows, NODES)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = np.argwhere(units @ units.T >= threshold).tolist()
+    links = {(a, b) for a, b in pairs if a < 100 and a // 5 < b // 5 and rows[a][1] == rows[b][1]}
+    found = rows_of(find_bridges(nodes.dropna(), nodes, threshold, tile=3), "a", "b")
+    assert found and set(found) <= links
+    assert sorted((a // 5, b) for a, b in found) == sorted({(a // 5, b) for a, b in links})
+
+
+def test_vectors_beyond_the_reach_of_a_group_are_not_compared_with_it(spark):
+    angles = np.radians([-3, 3, 14, 15, 180]).tolist()
+    rows = [(n, 0, 0 if n < 2 else None, [math.cos(angle), math.sin(angle)]) for n, angle in enumerate(angles)]
+    nodes = frame(spark, rows, NODES)
+    assert rows_of(find_visitors(nodes.dropna(), nodes, 0.98, tile=32)) == [(0, 2)]
+
+
 def test_only_the_stragglers_of_a_tight_group_are_left_to_compare(spark):
     members = frame(spark, group(0, [0.02] * 500 + [0.3] * 3), MEMBERS)
     assert rows_of(mark_cores(members, 0.98).where("NOT in_core"), "node") == [(500,), (501,), (502,)]

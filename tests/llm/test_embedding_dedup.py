@@ -38,6 +38,19 @@ def test_pairs_saturated_lists_dense_groups_and_copies_equal_brute_force(spark):
     assert found.edges.count() < 40 * 300 and found.edges.agg(F.min("cosine")).first()[0] >= 0.98
 
 
+def test_dense_groups_joined_by_one_pair_equal_brute_force(spark):
+    """Each label has groups at 0 and 29 degrees. Only their outposts, at 9 and 20 degrees, link the two."""
+    random = np.random.default_rng(2)
+    angles = np.radians(np.tile([*[0] * 150, 9, 20, *[29] * 150], 4))
+    vectors = 0.002 * random.standard_normal((len(angles), 32))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    ids, labels = random.permutation(len(angles)), np.arange(4).repeat(302)
+    rows = list(zip(ids.tolist(), vectors.tolist(), labels.tolist(), strict=True))
+    found = find_near_duplicates(frame(spark, rows, EMBEDDINGS), descent=Descent(tile=100))
+    wrong = sum(ours != true for ours, true in zip(rows_of(found.vectors), all_pairs(rows), strict=True))
+    assert wrong == 0
+
+
 def test_descent_and_further_passes_make_up_for_a_poor_start(spark):
     rows = clustered([6] * 150, noise=0.08)
     total = sum(row[1] for row in all_pairs(rows))
