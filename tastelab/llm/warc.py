@@ -8,6 +8,7 @@ import base64
 import hashlib
 import itertools
 import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ _RECORD = pa.schema(
 
 
 class DamagedRecord(ValueError):
-    """A record's compression, framing or digest is wrong."""
+    """A record's framing or digest is wrong, or it is too large to return."""
 
 
 def write_archives(
@@ -99,8 +100,11 @@ def read_archives(files: DataFrame, payloads: bool = True, max_record_bytes: int
 
     Returns ``path``, the member's ``offset``, the ``headers`` by lower-case name, the ``http_headers``, the
     ``payload`` if ``payloads`` are wanted, and its ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) as
-    computed here. The declared length and digests are verified. A record that fails, or inflates to more than
-    ``max_record_bytes``, gives a row with an ``error``, and reading goes on at the next gzip member.
+    computed here. The declared length and digests are verified. A record that fails gives a row with an ``error``,
+    and reading goes on at the next gzip member.
+
+    So does one with headers or a returned payload of more than ``max_record_bytes``, since those are held in memory.
+    Without ``payloads``, a payload of any size is measured and verified piece by piece.
     """
     paths = files.select("path").dropna().distinct().repartition(task_count(files.sparkSession))
     read = partial(_read_files, payloads=payloads, max_record_bytes=max_record_bytes)
@@ -183,8 +187,8 @@ def _read_files(batches: Iterator[pa.RecordBatch], payloads: bool, max_record_by
         file_system, location = _locate(path)
         rows, held = [], 0
         with file_system.open_input_file(location) as stream:
-            for row in _records(stream, max_record_bytes):
-                rows.append(row | {"path": path} | ({} if payloads else {"payload": None}))
+            for row in _records(stream, payloads, max_record_bytes):
+                rows.append(row | {"path": path})
                 held += row.get("payload_bytes", 0) + 1_000
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORD)
@@ -192,39 +196,89 @@ def _read_files(batches: Iterator[pa.RecordBatch], payloads: bool, max_record_by
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _records(stream: pa.NativeFile, max_record_bytes: int) -> Iterator[dict[str, Any]]:
+class _Member:
+    """The gzip member that begins with ``unread``, inflated only as far as it is read."""
+
+    def __init__(self, stream: pa.NativeFile, unread: bytes):
+        self.stream, self.unread, self.inflated = stream, unread, b""
+        self.inflater = zlib.decompressobj(_GZIP_FORMAT)
+
+    def pieces(self, size: int = sys.maxsize) -> Iterator[bytes]:
+        """The next ``size`` bytes, or as many as are left."""
+        while size and self._has_more():
+            piece, self.inflated = self.inflated[:size], self.inflated[size:]
+            size -= len(piece)
+            yield piece
+
+    def head(self, limit: int, size: int = sys.maxsize) -> bytes:
+        """The next ``size`` bytes as far as their first blank line, which is included."""
+        held, at = bytearray(), -1
+        for piece in self.pieces(size):
+            searched = max(len(held) - len(_BLANK_LINE), 0)
+            held += piece
+            if (at := held.find(_BLANK_LINE, searched)) >= 0 or len(held) > limit:
+                break
+        end = at + len(_BLANK_LINE) if at >= 0 else len(held)
+        if end > limit:
+            raise DamagedRecord(f"the headers are larger than {limit} bytes")
+        self.inflated = bytes(held[end:]) + self.inflated
+        return bytes(held[:end])
+
+    def finish(self) -> bytes:
+        """Pass over the rest, and return the bytes that were read beyond the member's end."""
+        while self._has_more():
+            self.inflated = b""
+        return self.inflater.unused_data
+
+    def _has_more(self) -> bool:
+        while not (self.inflated or self.inflater.eof):
+            unread = self.unread or self.stream.read(_READ_BYTES)
+            self.inflated = self.inflater.decompress(unread, _INFLATE_BYTES)
+            if not (unread or self.inflated):
+                raise EOFError("the file ends within the record")
+            self.unread = self.inflater.unconsumed_tail
+        return bool(self.inflated)
+
+
+class _Digests:
+    """The digests of content that comes in pieces: by the algorithm of the ``declared`` one, and by ``others``."""
+
+    def __init__(self, declared: str | None, *others: str):
+        self.declared = declared
+        self.algorithm, _, self.value = (declared or "").lower().replace("sha-", "sha").partition(":")
+        self.hashes = {name: hashlib.new(name) for name in {self.algorithm, *others} if name in _DIGEST_ALGORITHMS}
+
+    def update(self, piece: bytes) -> None:
+        for running in self.hashes.values():
+            running.update(piece)
+
+    def base32(self, algorithm: str) -> str:
+        return base64.b32encode(self.hashes[algorithm].digest()).decode()
+
+    def verify(self, what: str) -> None:
+        if self.declared is None:
+            return
+        if self.algorithm not in self.hashes:
+            raise DamagedRecord(f"the {what} digest uses the unknown algorithm {self.algorithm}")
+        as_hex, as_base32 = self.hashes[self.algorithm].hexdigest(), self.base32(self.algorithm).lower()
+        if self.value != as_hex and self.value.rstrip("=") != as_base32.rstrip("="):
+            raise DamagedRecord(f"the {what} does not have its digest")
+
+
+def _records(stream: pa.NativeFile, payloads: bool, limit: int) -> Iterator[dict[str, Any]]:
     unread, is_searching = b"", False
     while unread := unread or stream.read(_READ_BYTES):
-        row = {"offset": stream.tell() - len(unread)}
+        offset, member = stream.tell() - len(unread), _Member(stream, unread)
         try:
-            member, unread = _inflate_member(stream, unread, max_record_bytes)
-        except (zlib.error, DamagedRecord) as error:
+            row = _read_record(member, payloads, limit)
+            unread, is_searching = member.finish(), False
+        except (zlib.error, EOFError) as error:
             # Bytes that merely look like the start of a member belong to the damage already reported.
             if not is_searching:
-                yield row | {"error": str(error)}
-            unread, is_searching = _find_member(stream, row["offset"] + 1), True
+                yield {"offset": offset, "error": str(error)}
+            unread, is_searching = _find_member(stream, offset + 1), True
             continue
-        is_searching = False
-        try:
-            row["headers"], block = _unframe(member)
-            yield row | _verified_payload(row["headers"], block)
-        except DamagedRecord as error:
-            yield row | {"error": str(error)}
-
-
-def _inflate_member(stream: pa.NativeFile, unread: bytes, limit: int) -> tuple[bytes, bytes]:
-    """The gzip member that begins with ``unread``, and the bytes that were read beyond its end."""
-    inflater, member = zlib.decompressobj(_GZIP_FORMAT), bytearray()
-    while not inflater.eof:
-        unread = unread or stream.read(_READ_BYTES)
-        piece = inflater.decompress(unread, _INFLATE_BYTES)
-        if not (unread or piece):
-            raise DamagedRecord("the file ends within the record")
-        member += piece
-        if len(member) > limit:
-            raise DamagedRecord(f"the record is larger than {limit} bytes")
-        unread = inflater.unconsumed_tail
-    return bytes(member), inflater.unused_data
+        yield row | {"offset": offset}
 
 
 def _find_member(stream: pa.NativeFile, offset: int) -> bytes:
@@ -237,39 +291,49 @@ def _find_member(stream: pa.NativeFile, offset: int) -> bytes:
     return b""
 
 
-def _unframe(member: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = member.partition(_BLANK_LINE)
+def _read_record(member: _Member, payloads: bool, limit: int) -> dict[str, Any]:
+    row = {}
+    try:
+        row["headers"] = _headers(member.head(limit).removesuffix(_BLANK_LINE))
+        return row | _verified_payload(row["headers"], member, payloads, limit)
+    except DamagedRecord as error:
+        return row | {"error": str(error)}
+
+
+def _headers(head: bytes) -> dict[str, str]:
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     headers = {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    length = headers.get("content-length", "")
-    if not version.startswith("WARC/") or not re.fullmatch(r"[0-9]{1,18}", length):
+    if not version.startswith("WARC/") or not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
         raise DamagedRecord("the member does not begin with a WARC header")
-    if rest[int(length) :] != _BLANK_LINE:
+    return headers
+
+
+def _verified_payload(headers: dict[str, str], member: _Member, payloads: bool, limit: int) -> dict[str, Any]:
+    length, is_http = int(headers["content-length"]), headers.get("content-type", "").startswith("application/http")
+    block, payload = _Digests(headers.get("warc-block-digest")), _Digests(headers.get("warc-payload-digest"), "sha1")
+    http = member.head(limit, length) if is_http else b""
+    block.update(http)
+    kept, size = [], 0
+    for piece in member.pieces(length - len(http)):
+        block.update(piece)
+        payload.update(piece)
+        size += len(piece)
+        if payloads:
+            if size > limit:
+                raise DamagedRecord(f"the payload is larger than {limit} bytes")
+            kept.append(piece)
+    if b"".join(member.pieces(len(_BLANK_LINE) + 1)) != _BLANK_LINE:
         raise DamagedRecord("the block does not have its Content-Length")
-    return headers, rest[: int(length)]
-
-
-def _verified_payload(headers: dict[str, str], block: bytes) -> dict[str, Any]:
-    http, payload = None, block
-    if headers.get("content-type", "").startswith("application/http"):
-        head, _, payload = block.partition(_BLANK_LINE)
-        http = head.decode("latin-1")
-    _verify(headers.get("warc-block-digest"), block, "block")
+    block.verify("block")
     # In these records the payload digest describes content that is stored elsewhere or only in part.
     if headers.get("warc-type") != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys():
-        _verify(headers.get("warc-payload-digest"), payload, "payload")
-    return {"http_headers": http, "payload": payload, "payload_bytes": len(payload), "payload_digest": _sha1(payload)}
-
-
-def _verify(declared: str | None, content: bytes, what: str) -> None:
-    if declared is None:
-        return
-    algorithm, _, value = declared.lower().replace("sha-", "sha").partition(":")
-    if algorithm not in _DIGEST_ALGORITHMS:
-        raise DamagedRecord(f"the {what} digest uses the unknown algorithm {algorithm}")
-    digest = hashlib.new(algorithm, content).digest()
-    if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-        raise DamagedRecord(f"the {what} does not have its digest")
+        payload.verify("payload")
+    return {
+        "http_headers": http.removesuffix(_BLANK_LINE).decode("latin-1") if is_http else None,
+        "payload": b"".join(kept) if payloads else None,
+        "payload_bytes": size,
+        "payload_digest": payload.base32("sha1"),
+    }
 
 
 def _sha1(content: bytes) -> str:
