@@ -122,13 +122,17 @@ def count_probe_links(
 
 
 def count_tile_links(rows: pa.Table, threshold: float) -> pa.Table:
-    """For each vector of one block or two, the ``copies`` that it is linked to within the one or in the other."""
+    """For each vector of one block or two, the ``copies`` that it is linked to within the one or in the other.
+
+    ``n_distinct`` counts the same links without their copies.
+    """
     nodes, copies, units = rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_vectors(rows["vector"])
     ours, theirs = (np.flatnonzero(pc.equal(rows["block"], rows[side]).to_numpy()) for side in ("down", "across"))
     links = (units[ours] @ units[theirs].T >= threshold) & (ours[:, None] != theirs)
-    linked = np.zeros(len(nodes), np.int64)
+    linked, distinct = np.zeros((2, len(nodes)), np.int64)
     linked[ours], linked[theirs] = links @ copies[theirs], copies[ours] @ links
-    return pa.table({"node": nodes, "copies": linked})
+    distinct[ours], distinct[theirs] = links.sum(axis=1), links.sum(axis=0)
+    return pa.table({"node": nodes, "copies": linked, "n_distinct": distinct})
 
 
 def within_reach(rows: pa.Table) -> pa.Table:

@@ -25,19 +25,21 @@ from tastelab.operators.joins import skew_join
 _MARGIN = 1e-9
 
 
-def count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
+def count_links(members: DataFrame, threshold: float, tile: int, with_distinct: bool = False) -> DataFrame:
     """For each ``node``, the ``copies`` of the others in its ``component`` that it is linked to, as its ``degree``.
 
-    ``members`` is a stored table of those columns and a finite, non-zero ``vector``.
+    ``members`` is a stored table of those columns and a finite, non-zero ``vector``. ``with_distinct`` adds
+    ``n_distinct``, the number of those others without their copies.
     """
     members = materialize(mark_cores(members, threshold))
     groups = members.groupBy("component").agg(
         F.ceil(F.count_if("in_core") / tile).alias("core_blocks"),
         F.ceil(F.count_if(~F.col("in_core")) / tile).alias("outer_blocks"),
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
+        F.count_if("in_core").alias("core_size"),
     )
     members = skew_join(members, materialize(groups), "component")
-    within_core = members.where("in_core").selectExpr("node", "core_copies - copies AS copies")
+    within_core = members.where("in_core").selectExpr("node", "core_copies - copies", "core_size - 1")
 
     # The outer blocks come first. They meet all blocks, and the blocks of the core meet only them.
     paired = members.where("outer_blocks > 0").selectExpr(
@@ -51,9 +53,11 @@ def count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     tiles = paired.withColumns({"down": F.least("block", "other"), "across": F.greatest("block", "other")})
     count = partial(cosine_tiles.count_tile_links, threshold=threshold)
     compared = tiles.groupBy("component", "down", "across").applyInArrow(
-        lambda rows: count(rows), "node bigint, copies bigint"
+        lambda rows: count(rows), "node bigint, copies bigint, n_distinct bigint"
     )
-    return within_core.union(compared).groupBy("node").agg(F.sum("copies").alias("degree"))
+    counts = compared.union(within_core).groupBy("node")
+    counts = counts.agg(F.sum("copies").alias("degree"), F.sum("n_distinct").alias("n_distinct"))
+    return counts if with_distinct else counts.drop("n_distinct")
 
 
 def find_bridges(members: DataFrame, nodes: DataFrame, threshold: float, tile: int) -> DataFrame:

@@ -41,8 +41,8 @@ class Descent:
 
     Lists hold ``neighbors`` entries and grow to ``max_neighbors``. A pass starts from ``orders`` hyperplane orders
     and runs until a round adds less than ``min_gain`` of the links, or for ``max_rounds``. In a round, each vector
-    introduces up to ``introductions`` of its neighbours. Passes are repeated until ``probes`` vectors show
-    ``target_recall``, or ``max_passes`` times.
+    introduces up to ``introductions`` of its neighbours. Passes are repeated until those of the ``probes`` vectors
+    whose lists do not overflow show ``target_recall``, or ``max_passes`` times.
     """
 
     neighbors: int = 8
@@ -62,7 +62,8 @@ class Descent:
 class NearDuplicates(NamedTuple):
     """``vectors`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``. ``edges`` has the links ``a`` < ``b``
     between distinct vectors that the lists hold or that join a dense group to others, with their ``cosine``, which
-    may be that of the sketches where they leave no doubt. ``recall`` is what the last audit found."""
+    may be that of the sketches where they leave no doubt. ``recall`` is the mean share of their true links
+    that the probes have in the result, for those with overflowing lists or for the others, whichever is lower."""
 
     vectors: DataFrame
     edges: DataFrame
@@ -97,13 +98,16 @@ def find_near_duplicates(
     sketched = materialize(with_fields(distinct, sketch("vector"), "sketch", "error"))
     nodes = sketched.drop("sketch", "error")
 
-    lists, recall = _Search(sketched, threshold, descent).run()
+    lists, probes = _Search(sketched, threshold, descent).run()
     links = lists.where(F.col("cosine") >= threshold)
     edges = links.groupBy(F.least("node", "near").alias("a"), F.greatest("node", "near").alias("b"))
     edges = materialize(edges.agg(F.max("cosine").alias("cosine")))
     overflowing = lists.where("is_overflowing").select("node").distinct()
     edges, components, dense = _connect(nodes, edges, overflowing, threshold, descent.tile)
-    degrees = _degrees(nodes, edges, dense, threshold, descent.tile)
+    degrees = materialize(_degrees(nodes, edges, dense, threshold, descent.tile))
+    recall = _recall(probes, degrees)
+    if recall < descent.target_recall:
+        logging.getLogger(__name__).warning("The audited recall is %.3f after the last pass.", recall)
 
     outcomes = nodes.join(components, "node", "left").join(degrees, "node", "left")
     outcomes = outcomes.selectExpr("content", "copies - 1 + ifnull(degree, 0) AS n", "ifnull(component, node) AS id")
@@ -127,7 +131,8 @@ class _Search:
         self.possible = math.cos(min(angle + blur, math.pi))
         self.certain = math.cos(angle - blur) if blur < angle else math.inf
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, DataFrame]:
+        """The lists, and each probe ``node`` with its true degree ``n`` and whether its list ``is_overflowing``."""
         lists, truth = None, self._true_degrees()
         for _ in range(self.descent.max_passes):
             lists = self._merge(lists, self._ordered_neighbors())
@@ -138,11 +143,12 @@ class _Search:
                 if gained <= self.descent.min_gain * total:
                     break
             lists = self._confirm(lists)
-            recall = self._recall(lists, truth)
-            if recall >= self.descent.target_recall:
-                return lists, recall
-        logging.getLogger(__name__).warning("The audited recall is %.3f after the last pass.", recall)
-        return lists, recall
+            full = lists.where("is_overflowing").select("node", "is_overflowing").distinct()
+            probes = truth.join(full, "node", "left").fillna({"is_overflowing": False})
+            # Overflowing lists are counted exactly afterwards, so they say nothing about the search.
+            if _recall(probes.where("NOT is_overflowing"), self._listed(lists, truth)) >= self.descent.target_recall:
+                break
+        return lists, probes
 
     def _keeper(self, others: int) -> cosine_tiles.Keeper:
         return cosine_tiles.Keeper(self.threshold, self.possible, self.descent.max_neighbors, others)
@@ -208,12 +214,18 @@ class _Search:
         counts = self.nodes.mapInArrow(count, "node bigint, n bigint")
         return materialize(counts.groupBy("node").agg(F.sum("n").alias("n")))
 
-    def _recall(self, lists: DataFrame, truth: DataFrame) -> float:
-        """The mean share of their links that the probes' lists hold, as far as a list can; 1 if they have none."""
-        links = lists.where(F.col("cosine") >= self.threshold).join(truth, "node", "left_semi")
-        found = links.groupBy("node", "is_overflowing").count()
-        share = F.expr(f"if(is_overflowing, 1, ifnull(count, 0) / least(n, {self.descent.max_neighbors}))")
-        return truth.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    def _listed(self, lists: DataFrame, probes: DataFrame) -> DataFrame:
+        """The ``n_distinct`` vectors that each probe is linked to, by its own list or by theirs."""
+        links = lists.where(F.col("cosine") >= self.threshold)
+        ends = links.selectExpr("stack(2, node, near, near, node) AS (node, near)").join(probes, "node", "left_semi")
+        return ends.groupBy("node").agg(F.count_distinct("near").alias("n_distinct"))
+
+
+def _recall(probes: DataFrame, found: DataFrame) -> float:
+    """The mean ``n_distinct`` / ``n`` of the overflowing probes or of the others, whichever is lower; 1 for none."""
+    shares = probes.join(found, "node", "left").groupBy("is_overflowing")
+    shares = shares.agg(F.expr("avg(ifnull(n_distinct, 0) / n) AS share"))
+    return min((row.share for row in shares.collect()), default=1.0)
 
 
 def _connect(
@@ -239,7 +251,8 @@ def _dense_members(nodes: DataFrame, components: DataFrame, overflowing: DataFra
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame, dense: DataFrame, threshold: float, tile: int) -> DataFrame:
-    """Each linked node's ``degree``, copies included: from the edges, or by exact count where a list overflowed."""
+    """Each linked node's ``degree`` with copies and ``n_distinct`` without: from the edges, or exact if ``dense``."""
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)").join(dense, "node", "left_anti")
     listed = skew_join(ends, nodes.selectExpr("node AS near", "copies"), "near")
-    return listed.groupBy("node").agg(F.sum("copies").alias("degree")).union(count_links(dense, threshold, tile))
+    listed = listed.groupBy("node").agg(F.sum("copies").alias("degree"), F.count("*").alias("n_distinct"))
+    return listed.union(count_links(dense, threshold, tile, with_distinct=True))

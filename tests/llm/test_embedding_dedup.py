@@ -63,6 +63,18 @@ def test_descent_and_further_passes_make_up_for_a_poor_start(spark):
     assert recalls[0] + 0.2 < recalls[1] < recalls[2] and recalls[2] >= 0.99
 
 
+def test_a_dense_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    pairs = [(2_000 + n, vector, 1) for n, vector, _ in clustered([*[2] * 20, *[1] * 400], noise=0.12)]
+    rows = clustered([1_500], noise=0.02) + pairs
+    embeddings, total = frame(spark, rows, EMBEDDINGS), sum(row[1] for row in all_pairs(pairs))
+    poor = Descent(neighbors=2, max_neighbors=2, orders=1, order_window=2, max_rounds=0)
+    once = find_near_duplicates(embeddings, descent=replace(poor, max_passes=1))
+    share = once.vectors.where("vec_id >= 2000").agg(F.sum("n_links")).first()[0] / total
+    assert share < 0.9 and once.recall == pytest.approx(share, abs=0.1)
+    found = find_near_duplicates(embeddings, descent=poor)
+    assert found.recall == 1.0 and rows_of(found.vectors.where("vec_id >= 2000")) == all_pairs(pairs)
+
+
 @pytest.mark.parametrize("outlier", [0, 30])
 def test_pairs_a_hair_from_the_threshold_are_decided_by_their_full_vectors(spark, outlier):
     """One large value makes the sketches coarse."""
