@@ -65,3 +65,13 @@ def test_a_lean_table_leaves_no_shuffle_files_or_settings(spark):
 
 def test_approximate_neighbors_keep_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "approx_user_neighbors", long_ids) < ONE_COPY
+
+
+def test_walks_in_waves_solve_the_walk_and_drop_their_states(spark):
+    entries = [(f"u{user}", f"t{(user + step) % 4}", 1 + user + step) for user in range(4) for step in range(2)]
+    users, tracks, plays = brute_force.dense_matrix(entries)
+    matrix, before = frame(spark, entries, "user_id string, track_id string, plays bigint"), scratch_tables(spark)
+    lists = walk_recommendations(matrix, matrix, 1, wave_nodes=30)
+    expected = brute_force.top_lists(users, tracks, brute_force.walk_scores(plays, STOP_CHANCE), plays == 0, 1)
+    assert_rows(rows_of(lists), expected, TOLERANCE)
+    assert sum(name.startswith("state-") for name in scratch_tables(spark) - before) == 1
