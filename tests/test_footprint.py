@@ -75,3 +75,7 @@ def test_walks_in_waves_solve_the_walk_and_drop_their_states(spark):
     expected = brute_force.top_lists(users, tracks, brute_force.walk_scores(plays, STOP_CHANCE), plays == 0, 1)
     assert_rows(rows_of(lists), expected, TOLERANCE)
     assert sum(name.startswith("state-") for name in scratch_tables(spark) - before) == 1
+
+
+def test_the_weight_sweep_keeps_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "tune_hybrid_weights", long_ids) < ONE_COPY
