@@ -83,3 +83,7 @@ def test_the_weight_sweep_keeps_no_copies_of_the_log(spark, long_ids):
 
 def test_the_csv_stages_keep_no_copies_beside_their_folders(spark, long_ids, tmp_path):
     assert bytes_left_by(spark, "raw_csv_to_recommendations", long_ids, str(tmp_path)) < ONE_COPY
+
+
+def test_collaborative_lists_keep_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "recommend_collaborative", long_ids) < ONE_COPY
