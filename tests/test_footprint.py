@@ -87,3 +87,7 @@ def test_the_csv_stages_keep_no_copies_beside_their_folders(spark, long_ids, tmp
 
 def test_collaborative_lists_keep_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "recommend_collaborative", long_ids) < ONE_COPY
+
+
+def test_hybrid_lists_keep_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "recommend_hybrid", long_ids) < ONE_COPY
