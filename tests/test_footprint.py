@@ -95,3 +95,7 @@ def test_hybrid_lists_keep_no_copies_of_the_log(spark, long_ids):
 
 def test_similar_tracks_keep_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "similar_tracks_by_listeners", long_ids) < ONE_COPY
+
+
+def test_streamed_answers_keep_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "stream_recommend_requests", long_ids) < ONE_COPY
