@@ -99,3 +99,7 @@ def test_similar_tracks_keep_no_copies_of_the_log(spark, long_ids):
 
 def test_streamed_answers_keep_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "stream_recommend_requests", long_ids) < ONE_COPY
+
+
+def test_the_backtest_keeps_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "backtest_collaborative", long_ids) < ONE_COPY
