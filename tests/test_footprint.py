@@ -103,3 +103,16 @@ def test_streamed_answers_keep_no_copies_of_the_log(spark, long_ids):
 
 def test_the_backtest_keeps_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "backtest_collaborative", long_ids) < ONE_COPY
+
+
+def test_the_factor_search_widens_until_the_lists_are_exact(spark):
+    rng = np.random.default_rng(0)
+    users, tracks = rng.normal(size=(30, 3)), rng.normal(size=(150, 3)) * rng.lognormal(size=(150, 1))
+    heard = rng.random((30, 150)) < np.linspace(0, 1, 30)[:, None]
+    factors = Factors(
+        frame(spark, enumerate(users.tolist()), "user_id int, vector array<double>"),
+        frame(spark, enumerate(tracks.tolist()), "track_id int, vector array<double>"),
+    )
+    history = frame(spark, np.argwhere(heard).tolist(), "user_id int, track_id int")
+    lists = recommend_by_factors(factors, history, 3, first_tracks=15)
+    assert_rows(rows_of(lists), brute_force.top_lists(range(30), range(150), users @ tracks.T, ~heard, 3))
