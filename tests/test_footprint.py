@@ -116,3 +116,7 @@ def test_the_factor_search_widens_until_the_lists_are_exact(spark):
     history = frame(spark, np.argwhere(heard).tolist(), "user_id int, track_id int")
     lists = recommend_by_factors(factors, history, 3, first_tracks=15)
     assert_rows(rows_of(lists), brute_force.top_lists(range(30), range(150), users @ tracks.T, ~heard, 3))
+
+
+def test_the_nightly_batch_keeps_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "recommend_all_users", long_ids) < ONE_COPY
