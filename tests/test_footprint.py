@@ -120,3 +120,7 @@ def test_the_factor_search_widens_until_the_lists_are_exact(spark):
 
 def test_the_nightly_batch_keeps_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "recommend_all_users", long_ids) < ONE_COPY
+
+
+def test_exact_neighbors_keep_no_copies_of_the_log(spark, long_ids):
+    assert bytes_left_by(spark, "user_neighbors", long_ids) < ONE_COPY
