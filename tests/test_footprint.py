@@ -124,3 +124,12 @@ def test_the_nightly_batch_keeps_no_copies_of_the_log(spark, long_ids):
 
 def test_exact_neighbors_keep_no_copies_of_the_log(spark, long_ids):
     assert bytes_left_by(spark, "user_neighbors", long_ids) < ONE_COPY
+
+
+def test_vector_search_merges_whole_lists_instead_of_sorting_every_match(spark):
+    points = np.random.default_rng(0).normal(size=(60, 3))
+    items, itself = frame(spark, enumerate(points.tolist()), "item int, vector array<double>"), np.eye(60, dtype=bool)
+    lists = VectorIndex(items, 16).nearest(items.toDF("query", "vector"), 3, items.selectExpr("item AS query", "item"))
+    expected = brute_force.top_lists(range(60), range(60), points @ points.T, ~itself, 3)
+    assert_rows(rows_of(lists, "query", "rank", "item", "score"), expected)
+    assert "Window" not in plan_of(lists)
