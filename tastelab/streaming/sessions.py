@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastelab.functions.times import MICROS_PER_SECOND
 from tastelab.operators.joins import skew_join
-from tastelab.sources.storage import checkpoint
+from tastelab.sources.storage import lean_table, scratch_scope
 from tastelab.sources.versioned import VersionedTable
 from tastelab.streaming.arrivals import first_arrivals
 from tastelab.streaming.runner import StreamRun
@@ -20,6 +20,8 @@ IDLE_MINUTES = 30
 _SESSION = ("user_id", "session_start")
 # One day, at the default gap.
 _SLOTS_PER_PARTITION = 48
+# The tracks of a session with more plays than this are counted in several tasks.
+_PART_PLAYS = 100_000
 
 
 def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
@@ -40,11 +42,12 @@ def maintain_sessions(listens: DataFrame, run: StreamRun, idle_minutes: int = ID
         partition=f"floor(unix_micros(session_end) / {gap * _SLOTS_PER_PARTITION})",
     )
 
+    @scratch_scope(spark)
     def store(plays: DataFrame, version: int) -> None:
-        plays = plays.withColumn("slot", _slot("played_at", gap))
-        slot_tracks.commit(plays.select("user_id", "slot", "track_id").distinct(), version)
-        spans = checkpoint(_merge_spans(plays, sessions, gap))
-        changed = checkpoint(
+        slots = lean_table(_slots(plays, gap))
+        slot_tracks.commit(slots.select("user_id", "slot", F.explode_outer("tracks").alias("track_id")), version)
+        spans = lean_table(_merge_spans(slots, sessions, gap))
+        changed = lean_table(
             spans.groupBy(*_SESSION)
             .agg(F.max("last").alias("session_end"), F.sum("plays").alias("plays"), F.max("is_new").alias("is_new"))
             .where("is_new")
@@ -72,15 +75,20 @@ def _from_slot(table: VersionedTable, slot: int | None) -> DataFrame:
     return table.read(partitions=() if slot is None else range(slot // _SLOTS_PER_PARTITION, sys.maxsize))
 
 
-def _merge_spans(plays: DataFrame, sessions: VersionedTable, gap: int) -> DataFrame:
+def _slots(plays: DataFrame, gap: int) -> DataFrame:
+    """Per user and slot, the times of the ``first`` and ``last`` play, the ``plays`` and their distinct ``tracks``."""
+    slotted = plays.select("user_id", _slot("played_at", gap).alias("slot"), "played_at", "track_id")
+    times = F.min("played_at").alias("first"), F.max("played_at").alias("last")
+    counts = F.count("*").alias("plays"), F.collect_set("track_id").alias("tracks")
+    return slotted.repartition("user_id", "slot").groupBy("user_id", "slot").agg(*times, *counts)
+
+
+def _merge_spans(new: DataFrame, sessions: VersionedTable, gap: int) -> DataFrame:
     """The new slots and their users' stored sessions as time spans, each with the start of its merged session."""
-    new = plays.groupBy("user_id", "slot").agg(
-        F.min("played_at").alias("first"), F.max("played_at").alias("last"), F.count("*").alias("plays")
-    )
-    earliest = plays.agg(F.unix_micros(F.min("played_at"))).first()[0]
+    earliest = new.agg(F.unix_micros(F.min("first"))).first()[0]
     stored = _from_slot(sessions, None if earliest is None else earliest // gap - 1)
     within_reach = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit((earliest or 0) - gap)))
-    old = within_reach.join(plays.select("user_id").distinct(), "user_id", "left_semi")
+    old = within_reach.join(new.select("user_id").distinct(), "user_id", "left_semi")
     in_order = Window.partitionBy("user_id").orderBy("first", "is_new")
     busy_until = F.max(F.unix_micros("last")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.coalesce(F.unix_micros("first") - busy_until > gap, F.lit(True))
@@ -89,6 +97,7 @@ def _merge_spans(plays: DataFrame, sessions: VersionedTable, gap: int) -> DataFr
         .union(old.selectExpr("user_id", "session_start", "session_end", "plays", "false"))
         .withColumn("opening", F.when(opens_session, F.col("first")))
         .withColumn("session_start", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("opening")
     )
 
 
@@ -96,5 +105,8 @@ def _with_track_counts(sessions: DataFrame, slot_tracks: VersionedTable, gap: in
     first_slot, last_slot = _slot("session_start", gap), _slot("session_end", gap)
     recent = _from_slot(slot_tracks, sessions.agg(F.min(first_slot)).first()[0])
     covered = sessions.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-    tracks = skew_join(covered, recent, ["user_id", "slot"])
-    return tracks.groupBy(*sessions.columns).agg(F.count_distinct("track_id").alias("n_tracks"))
+    part = F.pmod(F.xxhash64("track_id"), F.ceil(F.col("plays") / _PART_PLAYS)).alias("part")
+    tracks = skew_join(covered, recent, ["user_id", "slot"]).select(*sessions.columns, part, "track_id")
+    parts = tracks.repartition(*_SESSION, "part").groupBy(*sessions.columns, "part")
+    counted = parts.agg(F.count_distinct("track_id").alias("n_tracks"))
+    return counted.groupBy(*sessions.columns).agg(F.sum("n_tracks").alias("n_tracks"))

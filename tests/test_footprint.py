@@ -133,3 +133,8 @@ def test_vector_search_merges_whole_lists_instead_of_sorting_every_match(spark):
     expected = brute_force.top_lists(range(60), range(60), points @ points.T, ~itself, 3)
     assert_rows(rows_of(lists, "query", "rank", "item", "score"), expected)
     assert "Window" not in plan_of(lists)
+
+
+def test_sessions_keep_no_copies_of_a_batch_beyond_those_of_the_stream(spark, long_ids, tmp_path):
+    """The stream shuffles and stores the batch, and the tracks are shuffled once more into their table."""
+    assert bytes_left_by(spark, "stream_listening_sessions", long_ids, str(tmp_path)) < 3.5 * ONE_COPY
