@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelab.functions.numeric import varies
+from tastelab.listening.plays import distinct_plays
+from tastelab.operators.joins import skew_join
+from tastelab.sources.storage import lean_table
 
 
 def conflicts(records: DataFrame, key: str) -> DataFrame:
@@ -27,29 +30,32 @@ def conflicts(records: DataFrame, key: str) -> DataFrame:
     )
 
 
-def missing_ids(plays: DataFrame, tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
-    """Per ``entity``, the ids that are referred to but were never collected, with their plays and listeners."""
+def missing_ids(listens: DataFrame, tracks: DataFrame, artists: DataFrame, audio_features: DataFrame) -> DataFrame:
+    """Per ``entity``, the ids that are referred to but were never collected, with their plays and listeners.
+
+    The ids are looked up once per track and artist list. Only the listens that name a missing one are then counted.
+    """
     named_by_play = """
         inline(concat(
-            array(('tracks' AS entity, track_id AS id), ('audio_features' AS entity, track_id AS id)),
-            transform(
-                array_distinct(split(coalesce(artist_ids, ''), ',')), artist -> ('artists' AS entity, artist AS id)
-            )
+            array(('tracks' AS entity, track AS id), ('audio_features' AS entity, track AS id)),
+            transform(array_distinct(split(credits, ',')), artist -> ('artists' AS entity, artist AS id))
         ))
     """
-    played = plays.groupBy("user_id", "track_id", "artist_ids").agg(F.count("*").alias("plays"))
-    references = played.selectExpr(named_by_play, "user_id", "plays").unionByName(
-        tracks.selectExpr("'audio_features' AS entity", "track_id AS id", "0L AS plays"), allowMissingColumns=True
-    )
+    subject = {"track": F.expr("ifnull(track_id, '')"), "credits": F.expr("ifnull(artist_ids, '')")}
+    named = listens.withColumns(subject).select(*subject).distinct().selectExpr("*", named_by_play)
+    catalogued = tracks.selectExpr("'audio_features' AS entity", "track_id AS id")
+    references = named.unionByName(catalogued, allowMissingColumns=True).where("id != ''")
     collected = (
         tracks.selectExpr("'tracks' AS entity", "track_id AS id")
         .union(artists.selectExpr("'artists'", "artist_id"))
         .union(audio_features.selectExpr("'audio_features'", "track_id"))
-        .distinct()
     )
+    missing = lean_table(skew_join(references, collected, ["entity", "id"], "left_anti"))
+    plays = distinct_plays(skew_join(listens.withColumns(subject), missing, list(subject), "left_semi"))
+    played = plays.withColumns(subject).groupBy("user_id", *subject).agg(F.count("*").alias("plays"))
     return (
-        references.where("id != ''")
+        skew_join(played, missing, list(subject))
+        .unionByName(missing.selectExpr("entity", "id", "0L AS plays"), allowMissingColumns=True)
         .groupBy("entity", "id")
         .agg(F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
-        .join(collected, ["entity", "id"], "left_anti")
     )

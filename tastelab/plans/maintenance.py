@@ -12,7 +12,7 @@ from tastelab.catalog.labels import add_plays_to_labels, label_items
 from tastelab.catalog.updates import track_updates, without_empty_text
 from tastelab.ingest import play_logs
 from tastelab.ingest.records import reported_plays
-from tastelab.listening.plays import comparable_plays, distinct_plays, unseen_plays
+from tastelab.listening.plays import comparable_plays, unseen_plays
 from tastelab.schemas import PLAY
 from tastelab.sources.storage import checkpoint, output_folder
 from tastelab.sources.tables import has_table, read_table, read_tables, write_table
@@ -77,7 +77,7 @@ def import_play_logs(
 def missing_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next fetch list: track, artist and audio ids that are referred to but were never collected."""
     listens, *collected = read_tables(spark, data_dir, "listens", "tracks", "artists", "audio_features")
-    return audits.missing_ids(distinct_plays(listens), *collected)
+    return audits.missing_ids(listens, *collected)
 
 
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,7 @@ def test_vector_search_merges_whole_lists_instead_of_sorting_every_match(spark):
 def test_sessions_keep_no_copies_of_a_batch_beyond_those_of_the_stream(spark, long_ids, tmp_path):
     """The stream shuffles and stores the batch, and the tracks are shuffled once more into their table."""
     assert bytes_left_by(spark, "stream_listening_sessions", long_ids, str(tmp_path)) < 3.5 * ONE_COPY
+
+
+def test_the_fetch_list_shuffles_only_plays_of_missing_ids(spark, long_ids):
+    assert bytes_left_by(spark, "missing_catalog_ids", long_ids) < ONE_COPY / 10
