@@ -107,5 +107,5 @@ def _merged_history(spark: SparkSession, data_dir: str, out_dir: str) -> Version
         marked = changes.union(newly_logged.selectExpr("*", "false", "false"))
         marked = marked.union(confirmed.selectExpr("*", "false", "true"))
         changes = marked.groupBy(*PLAY).agg(F.min("is_new").alias("is_new"), F.max("was_stored").alias("was_stored"))
-    history.commit(changes)
+    history.commit(changes, all_new=is_first_run)
     return history

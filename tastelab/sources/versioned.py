@@ -72,10 +72,13 @@ class VersionedTable:
         """Store the starting rows as version 0, unless an earlier run has done so."""
         self.commit(rows, version=0)
 
-    def commit(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None, all_new: bool = False
+    ) -> None:
         """Store ``rows``, and drop the keys in ``removed``, all or nothing.
 
-        A ``version`` that the table has already reached is skipped, which makes replays harmless.
+        A ``version`` that the table has already reached is skipped, which makes replays harmless. ``all_new``
+        promises that the table holds none of the keys, which spares readers the search for replaced rows.
         """
         latest = self.version()
         if version is not None and version <= latest:
@@ -86,7 +89,8 @@ class VersionedTable:
         changes = self._as_declared(rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        folders = self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
+        kind = "inserts" if all_new and removed is None else "changes"
+        folders = self._publish(changes.withColumn("_version", F.lit(version).cast("bigint")), version, kind)
         spread = Counter(map(_partition_number, folders))
         if scattered := {number for number, count in spread.items() if count > self.compact_after}:
             self._publish(self._current_rows(scattered), version, "snapshot", replaced=scattered)
@@ -121,7 +125,7 @@ class VersionedTable:
         manifest = self._manifest()
         folders = [name for name in manifest.folders if partitions is None or _partition_number(name) in partitions]
         rows = self._scan(manifest, folders)
-        if self.key and len(folders) > len(set(map(_partition_number, folders))):
+        if self.key and _may_replace_rows(folders):
             newest = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.recency, "_version")))
             rows = rows.withColumn("_age", F.rank().over(newest)).where("_age = 1").drop("_age")
         return rows.where("NOT _removed")
@@ -157,5 +161,11 @@ class VersionedTable:
         return sorted(_Commit(int(name.split("-")[0]), "-snapshot-" in name, name) for name in names)
 
 
+def _may_replace_rows(folders: list[str]) -> bool:
+    """Whether a folder that is not the oldest of its partition holds anything but new keys."""
+    oldest = {_partition_number(folder): folder for folder in reversed(folders)}
+    return any("-inserts-" not in folder and folder != oldest[_partition_number(folder)] for folder in folders)
+
+
 def _partition_number(folder: str) -> int:
     return int(folder.rpartition(_PARTITION_PREFIX)[2])

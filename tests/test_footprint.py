@@ -142,3 +142,15 @@ def test_sessions_keep_no_copies_of_a_batch_beyond_those_of_the_stream(spark, lo
 
 def test_the_fetch_list_shuffles_only_plays_of_missing_ids(spark, long_ids):
     assert bytes_left_by(spark, "missing_catalog_ids", long_ids) < ONE_COPY / 10
+
+
+def test_the_history_is_not_held_in_the_tasks_that_read_it(spark, tmp_path, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    polled = {"items": [{"played_at": "2024-02-01T00:00:00Z", "track": {"id": "new"}}]}
+    put(tmp_path, "recent_pages", [response(1, polled)])
+    history = jobs()["merge_new_plays"](spark, put(tmp_path, "listens", [listen("ann", "t")] * 2))
+    assert rows_of(history, "track_id", "is_new") == [("new", True), ("t", False)]
+    assert "Exchange" not in plan_of(history)
+    assert "Aggregate" not in plans[0].rpartition("Exchange")[2]
