@@ -154,3 +154,10 @@ def test_the_history_is_not_held_in_the_tasks_that_read_it(spark, tmp_path, monk
     assert rows_of(history, "track_id", "is_new") == [("new", True), ("t", False)]
     assert "Exchange" not in plan_of(history)
     assert "Aggregate" not in plans[0].rpartition("Exchange")[2]
+
+
+def test_repeated_plays_are_dropped_after_one_plain_shuffle(spark, tmp_path):
+    log = [listen("ann", track, time) for track in ("t", None) for time in ("2024-01-01", None)]
+    plays = distinct_plays(read_table(spark, put(tmp_path, "listens", log * 2), "listens"))
+    assert re.findall("Exchange|Aggregate", plan_of(plays)) == ["Aggregate", "Aggregate", "Exchange"]
+    assert plays.count() == len(log)
