@@ -1,19 +1,11 @@
 """Dropping repeats from a stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of the stream once, in the batch that first brings it. Needs the update output mode.
+    """Each distinct row of the stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges copies in the map
-    tasks first. It keeps the first and last batch time of each row, and a row is new while the two are equal.
+    Rows are looked up in the state store one by one, so no task holds its share of a batch in a hash table.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    return stream.dropDuplicates()

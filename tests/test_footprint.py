@@ -161,3 +161,13 @@ def test_repeated_plays_are_dropped_after_one_plain_shuffle(spark, tmp_path):
     plays = distinct_plays(read_table(spark, put(tmp_path, "listens", log * 2), "listens"))
     assert re.findall("Exchange|Aggregate", plan_of(plays)) == ["Aggregate", "Aggregate", "Exchange"]
     assert plays.count() == len(log)
+
+
+def test_first_arrivals_need_no_hash_table_of_the_batch(spark, tmp_path):
+    log = [listen("ann", "t"), listen("ann", None, None)]
+    plays, seen = first_arrivals(stream_table(spark, put(tmp_path, "listens", log * 2), "listens")), []
+    writer = plays.writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert len(seen) == len(log)
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["dedupe"]
