@@ -1,5 +1,7 @@
 """Searches and play counts put little on disk at one time. The logs and their long ids are made up for the tests."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -8,8 +10,9 @@ from tastelab.operators.grid import Wave
 from tastelab.operators.products import ProductTiling
 from tastelab.plans.inputs import read_plays
 from tastelab.recommend.collaborative import CollaborativeRecommender
+from tastelab.recommend.hybrid import HybridRecommender
 from tests import brute_force
-from tests.support import assert_rows, frame, listen, put, rows_of
+from tests.support import assert_rows, frame, listen, plan_of, put, rows_of
 
 MATRIX = "user_id string, track_id string, plays bigint"
 USERS, LOG_ROWS, ID_BYTES = 40, 2_000, 1_000
@@ -81,3 +84,15 @@ def test_colliding_fingerprints_lose_no_row_and_hide_no_repeat(spark, monkeypatc
 def test_candidates_are_scored_in_turns(spark, entries, turns):
     assert_exact_lists(spark, entries, ProductTiling(part_postings=20, turn_values=4_000), 10)
     assert max(turns["shares"]) < 0.6 * USERS
+
+
+def test_hybrid_candidates_are_not_shuffled_one_by_one(spark):
+    tracks = [(f"t{n}", n, n * n, n % 2 == 0) for n in range(3)]
+    catalog = frame(spark, tracks, "track_id string, popularity bigint, duration_ms bigint, explicit boolean")
+    matrix = frame(spark, [("ann", "t0", 1), ("bob", "t0", 3), ("bob", "t1", 4)], MATRIX)
+    asked = [(1, "ann", "t0"), (2, "nobody", "t0")]
+    requests = frame(spark, asked, "request_id bigint, target_user_id string, liked_track_ids string")
+    candidates = HybridRecommender(catalog, matrix).candidates(requests, 2)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, track_id", plan_of(candidates))
+    expected = [(1, "t1", 2.4), (1, "t2", 0.0), (2, "t1", None), (2, "t2", None)]
+    assert_rows(rows_of(candidates, "request_id", "track_id", "score_cf"), expected)
