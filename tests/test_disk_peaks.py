@@ -7,6 +7,7 @@ import pytest
 
 from tastelab.operators import repeats
 from tastelab.operators.grid import Wave
+from tastelab.operators.overlap import OverlapSearch, Tiling
 from tastelab.operators.products import ProductTiling
 from tastelab.plans.inputs import read_plays
 from tastelab.recommend.collaborative import CollaborativeRecommender
@@ -96,3 +97,13 @@ def test_hybrid_candidates_are_not_shuffled_one_by_one(spark):
     assert not re.search(r"hashpartitioning\(user_id#\d+, track_id", plan_of(candidates))
     expected = [(1, "t1", 2.4), (1, "t2", 0.0), (2, "t1", None), (2, "t2", None)]
     assert_rows(rows_of(candidates, "request_id", "track_id", "score_cf"), expected)
+
+
+def test_long_lists_of_short_vectors_are_found_in_turns(spark, entries, turns):
+    users, _, plays = brute_force.dense_matrix(entries)
+    cosines = brute_force.unit_rows(plays) @ brute_force.unit_rows(plays).T * ~np.eye(USERS, dtype=bool)
+    vectors = frame(spark, entries, "query string, term string, value int")
+    found = OverlapSearch(vectors, Tiling(tile_postings=80, turn_values=1)).exact(15)
+    expected = brute_force.top_lists(users, users, cosines, cosines > 0, 15)
+    assert_rows(rows_of(found, "query", "rank", "item", "score"), expected)
+    assert max(turns["found"]) < 0.6 * USERS
