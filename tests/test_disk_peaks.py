@@ -10,10 +10,11 @@ from tastelab.operators.grid import Wave
 from tastelab.operators.overlap import OverlapSearch, Tiling
 from tastelab.operators.products import ProductTiling
 from tastelab.plans.inputs import read_plays
+from tastelab.plans.recommendation import backtest_collaborative
 from tastelab.recommend.collaborative import CollaborativeRecommender
 from tastelab.recommend.hybrid import HybridRecommender
 from tests import brute_force
-from tests.support import assert_rows, frame, listen, plan_of, put, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, listen, plan_of, put, rows_of
 
 MATRIX = "user_id string, track_id string, plays bigint"
 USERS, LOG_ROWS, ID_BYTES = 40, 2_000, 1_000
@@ -107,3 +108,9 @@ def test_long_lists_of_short_vectors_are_found_in_turns(spark, entries, turns):
     expected = brute_force.top_lists(users, users, cosines, cosines > 0, 15)
     assert_rows(rows_of(found, "query", "rank", "item", "score"), expected)
     assert max(turns["found"]) < 0.6 * USERS
+
+
+def test_the_backtest_does_not_shuffle_the_log(spark, wide_log):
+    before = shuffled_bytes(spark)
+    assert_matches_sql(backtest_collaborative(spark, wide_log), "backtest_collaborative", wide_log)
+    assert shuffled_bytes(spark) - before < LOG_ROWS * ID_BYTES / 2
