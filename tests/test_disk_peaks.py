@@ -114,3 +114,8 @@ def test_the_backtest_does_not_shuffle_the_log(spark, wide_log):
     before = shuffled_bytes(spark)
     assert_matches_sql(backtest_collaborative(spark, wide_log), "backtest_collaborative", wide_log)
     assert shuffled_bytes(spark) - before < LOG_ROWS * ID_BYTES / 2
+
+
+def test_a_whole_audience_asks_for_candidates_in_turns(spark, entries, turns):
+    assert_exact_lists(spark, entries, ProductTiling(part_postings=20, turn_values=8_000), 10)
+    assert max(turns["bound"]) < 0.8 * USERS
