@@ -7,6 +7,7 @@ import pytest
 
 from tastelab.operators import repeats
 from tastelab.operators.grid import Wave
+from tastelab.operators.numbering import number_matrix
 from tastelab.operators.overlap import OverlapSearch, Tiling
 from tastelab.operators.products import ProductTiling
 from tastelab.plans.inputs import read_plays
@@ -14,7 +15,7 @@ from tastelab.plans.recommendation import backtest_collaborative
 from tastelab.recommend.collaborative import CollaborativeRecommender
 from tastelab.recommend.hybrid import HybridRecommender
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, listen, plan_of, put, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, listen, plan_of, put, rows_of, scratch_tables
 
 MATRIX = "user_id string, track_id string, plays bigint"
 USERS, LOG_ROWS, ID_BYTES = 40, 2_000, 1_000
@@ -119,3 +120,10 @@ def test_the_backtest_does_not_shuffle_the_log(spark, wide_log):
 def test_a_whole_audience_asks_for_candidates_in_turns(spark, entries, turns):
     assert_exact_lists(spark, entries, ProductTiling(part_postings=20, turn_values=8_000), 10)
     assert max(turns["bound"]) < 0.8 * USERS
+
+
+def test_a_numbered_matrix_keeps_no_copy_with_the_long_ids(spark, entries):
+    before = scratch_tables(spark)
+    matrix = number_matrix(frame(spark, entries, MATRIX))
+    assert len(scratch_tables(spark) - before) == len(matrix)
+    assert (matrix.entries.count(), matrix.rows.count()) == (len(entries), USERS)
